@@ -230,11 +230,11 @@ def admit(docs: DataFrame, spec: MixSpec, total_bytes: int, **kw) -> DataFrame:
               for d in spec.domains}
     opened = _quota_then_open(docs, targets, quotas, **kw)
     t = by_domain(targets)
-    return (
-        opened.withColumn("cum_bytes", (F.col("before_bytes") + F.col("stratum_cum")).cast("long"))
-        .filter(F.col("cum_bytes") <= t)
-        .withColumn("k", (F.col("before_rows") + F.col("stratum_idx")).cast("long"))
-    )
+    return opened.select(
+        *opened.columns,
+        (F.col("before_bytes") + F.col("stratum_cum")).cast("long").alias("cum_bytes"),
+        (F.col("before_rows") + F.col("stratum_idx")).cast("long").alias("k"),
+    ).filter(F.col("cum_bytes") <= t)
 
 
 def interleave_slot(spec: MixSpec, k: Column) -> Column:
@@ -247,7 +247,7 @@ def interleave_slot(spec: MixSpec, k: Column) -> Column:
 
 def weighted_interleave(admitted: DataFrame, spec: MixSpec) -> DataFrame:
     """Adds ``slot``; ascending slot order is the output order."""
-    return admitted.withColumn("slot", interleave_slot(spec, F.col("k")))
+    return admitted.select(*admitted.columns, interleave_slot(spec, F.col("k")).alias("slot"))
 
 
 def global_limit(mixed: DataFrame, total_bytes: int, spec: MixSpec) -> DataFrame:

@@ -57,22 +57,20 @@ def running_totals(
     group_cols = list(group_cols)
     key = F.col(order_col)
 
+    n_buckets = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)))
     stats = (
         (stats_from if stats_from is not None else df).groupBy(*group_cols)
-        .agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"), F.count(F.lit(1)).alias("_n"))
-        .withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket))))
-        .withColumn(
-            "_w",
-            F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_nb"))).cast("long"),
-        )
-        .select(*group_cols, "_lo", "_w")
+        .agg(F.min(key).alias("_lo"),
+             F.greatest(F.lit(1), F.ceil((F.max(key) - F.min(key) + 1) / n_buckets)).cast("long").alias("_w"))
     ).cache()
 
-    # The stats table has one row per group (a domain or a configured
-    # stratum), so broadcasting it is bounded by the mix specification.
-    keyed = df.join(F.broadcast(stats), group_cols).withColumn(
-        "_bucket", F.floor((key - F.col("_lo")) / F.col("_w")).cast("long")
-    )
+    def with_bucket(frame: DataFrame) -> DataFrame:
+        # The stats table has one row per group (a domain or a configured
+        # stratum), so broadcasting it is bounded by the mix specification.
+        return frame.join(F.broadcast(stats), group_cols).select(
+            *frame.columns, "_lo", "_w", F.floor((key - F.col("_lo")) / F.col("_w")).cast("long").alias("_bucket"))
+
+    keyed = with_bucket(df)
 
     totals = keyed.groupBy(*group_cols, "_bucket").agg(
         F.sum(value_col).alias("_bsum"), F.count(F.lit(1)).alias("_bcnt")
@@ -106,17 +104,14 @@ def running_totals(
             for g in group_cols:
                 match = match & (F.col(g) == F.lit(row[g]))
             cond = cond | (match & (key <= F.lit(row["_bound"])))
-        df = df.filter(cond)
-        keyed = df.join(F.broadcast(stats), group_cols).withColumn(
-            "_bucket", F.floor((key - F.col("_lo")) / F.col("_w")).cast("long")
-        )
+        keyed = with_bucket(df.filter(cond))
 
     order = [F.col(order_col)] + [F.col(c) for c in tie_cols]
     within = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        keyed.join(offsets.select(*group_cols, "_bucket", "_boff", "_roff"), [*group_cols, "_bucket"])
-        .withColumn(cum_col, (F.col("_boff") + F.sum(value_col).over(running)).cast("long"))
-        .withColumn(idx_col, (F.col("_roff") + F.row_number().over(within) - 1).cast("long"))
-        .drop("_lo", "_w", "_bucket", "_boff", "_roff")
+    joined = keyed.join(offsets.select(*group_cols, "_bucket", "_boff", "_roff"), [*group_cols, "_bucket"])
+    return joined.select(
+        *df.columns,
+        (F.col("_boff") + F.sum(value_col).over(running)).cast("long").alias(cum_col),
+        (F.col("_roff") + F.row_number().over(within) - 1).cast("long").alias(idx_col),
     )
