@@ -368,3 +368,24 @@ def repo_contribution(spark: SparkSession, data_dir: str, mixed: DataFrame | Non
     total = code.agg(F.sum("n_bytes")).first()[0] or 0
     return per_repo.withColumn(
         "share", F.when(F.lit(total) > 0, F.col("bytes") / F.lit(total)).cast("double"))
+
+
+# ------------------------------------------------ SQL statements of results
+# DuckDB SQL over the tables registered as views under their own names.
+
+FILTER_MIN_SCORE_SQL = """
+SELECT doc_id, score FROM web_docs
+WHERE score IS NOT NULL AND (isnan(score) OR score >= 3.0)
+"""
+
+DOMAIN_BUDGETS_SQL = """
+WITH t AS (
+  SELECT 300 * ((SELECT count(*) FROM math_docs) + (SELECT count(*) FROM code_files)
+                + (SELECT count(*) FROM web_docs)) AS total
+)
+SELECT domain, ratio, weight,
+       CAST(floor(CAST(t.total AS DOUBLE) * ratio) AS BIGINT) AS target_bytes,
+       CAST(coalesce(len(strata), 1) AS INTEGER) AS n_strata,
+       CAST(floor(CAST(t.total AS DOUBLE) * ratio) AS BIGINT) // coalesce(len(strata), 1) AS stratum_quota
+FROM mix_spec, t
+"""

@@ -348,3 +348,62 @@ def compression_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select("domain", "docs", "chars", "bytes", "tokens",
                       F.when(pos, F.col("chars") / F.col("tokens")).cast("double").alias("chars_per_token"),
                       F.when(pos, F.col("bytes") / F.col("tokens")).cast("double").alias("bytes_per_token"))
+
+
+# ------------------------------------------------ SQL statements of results
+# DuckDB SQL over the tables registered as views under their own names.
+
+TOKEN_FREQUENCY_SQL = """
+WITH per_doc AS (
+  SELECT doc_id, id AS token_id, count(*) AS n
+  FROM (SELECT doc_id, unnest(ids) AS id FROM token_seqs) GROUP BY doc_id, id
+), per_tok AS (
+  SELECT token_id, sum(n) AS occurrences, count(*) AS docs FROM per_doc GROUP BY token_id
+)
+SELECT v.token_id, v.kind, CAST(coalesce(p.occurrences, 0) AS BIGINT) AS occurrences,
+       CAST(coalesce(p.docs, 0) AS BIGINT) AS docs
+FROM tok_vocab v LEFT JOIN per_tok p USING (token_id)
+"""
+
+SPECIAL_TOKEN_AUDIT_SQL = """
+WITH markers(marker) AS (VALUES ('<|endoftext|>'), ('<|pad|>'), ('<|unk|>'), ('<think>'), ('</think>'),
+                                ('<scratchpad>'), ('<verify>'), ('</verify>'), ('</scratchpad>')),
+found AS (SELECT m.marker, v.token_id, v.kind FROM markers m LEFT JOIN tok_vocab v ON v.token = m.marker),
+ids AS (SELECT unnest(ids) AS token_id FROM token_seqs),
+counts AS (SELECT token_id, count(*) AS occurrences FROM ids GROUP BY token_id)
+SELECT f.marker, f.token_id, coalesce(f.kind = 'special', false) AS is_special,
+       CAST(coalesce(c.occurrences, 0) AS BIGINT) AS occurrences,
+       (SELECT count(*) FROM tok_vocab) AS vocab_size
+FROM found f LEFT JOIN counts c ON c.token_id = f.token_id
+"""
+
+LOOKUP_TOKEN_IDS_SQL = """
+WITH sides AS (
+  SELECT merge_rank, 'left' AS side, left_token AS token FROM tok_merges
+  UNION ALL SELECT merge_rank, 'right', right_token FROM tok_merges
+)
+SELECT s.merge_rank, s.side, s.token, CAST(coalesce(v.token_id, 2) AS INTEGER) AS token_id,
+       v.token_id IS NOT NULL AS found
+FROM sides s LEFT JOIN tok_vocab v ON v.token = s.token
+"""
+
+READ_MODEL_SQL = """
+SELECT m.merge_rank, l.token_id AS left_id, r.token_id AS right_id, n.token_id AS new_id
+FROM tok_merges m
+LEFT JOIN tok_vocab l ON l.token = m.left_token
+LEFT JOIN tok_vocab r ON r.token = m.right_token
+LEFT JOIN tok_vocab n ON n.token = m.left_token || m.right_token
+"""
+
+FIT_OR_LOAD_MODEL_SQL = """
+WITH f AS (
+  SELECT fingerprint FROM model_runs WHERE status = 'complete'
+  ORDER BY ended_at DESC, run_id DESC LIMIT 1
+), best AS (
+  SELECT max_by(run_id, (ended_at, run_id)) AS reuse_run_id
+  FROM model_runs WHERE status = 'complete' AND fingerprint = (SELECT fingerprint FROM f)
+)
+SELECT (SELECT fingerprint FROM f) AS fingerprint, reuse_run_id,
+       CASE WHEN reuse_run_id IS NOT NULL THEN 'reuse' ELSE 'train' END AS action
+FROM best
+"""
