@@ -141,7 +141,7 @@ class TrainResult:
 
 def train_bpe(spark: SparkSession, pretoken_counts: DataFrame, vocab_size: int = 32768,
               min_frequency: int = 2, candidates: int = 512, checkpoint_every: int = 8,
-              max_batch: int | None = None) -> TrainResult:
+              max_batch: int | None = None, rows_per_partition: int = 200_000) -> TrainResult:
     """Learn merges until the vocabulary has ``vocab_size`` tokens or the
     best pair count falls below ``min_frequency``.
 
@@ -151,11 +151,25 @@ def train_bpe(spark: SparkSession, pretoken_counts: DataFrame, vocab_size: int =
     checkpoint folder every ``checkpoint_every`` rounds to cut the lineage.
     """
     checkpoint_root(spark)
+    words = word_table(pretoken_counts).select("freq", "w").filter(F.instr("w", "  ") > 0)
+    words = words.checkpoint(eager=True)
+    # Partitions in proportion to the word table: every round is a small
+    # aggregate, so per-task overhead, not data, dominates small tables.
+    n_words = words.count()
+    parts = max(1, -(-n_words // rows_per_partition))
+    words = words.repartition(parts).checkpoint(eager=True)
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return _train_loop(spark, words, vocab_size, min_frequency, candidates, checkpoint_every, max_batch)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
+
+
+def _train_loop(spark, words, vocab_size, min_frequency, candidates, checkpoint_every, max_batch):
     tokens = base_vocabulary()
     token_ids = {t: i for i, t in enumerate(tokens)}
     merges: list[tuple[int, int, int, int, str, int]] = []
-    words = word_table(pretoken_counts).select("freq", "w").filter(F.instr("w", "  ") > 0)
-    words = words.checkpoint(eager=True)
     rounds = 0
     previous = None
     while len(tokens) < vocab_size:
