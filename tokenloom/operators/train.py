@@ -1,10 +1,12 @@
 """Byte-level BPE vocabulary training on a distributed word table.
 
 The word table holds each distinct pre-token once with its corpus
-frequency.  Symbols are stored as a string of token ids, each wrapped in its
-own spaces (``" 12  34  56 "``), so merging the pair ``(12, 34)`` into
-``99`` is ``replace(w, " 12  34 ", " 99 ")``: a left-to-right,
-non-overlapping rewrite done by a code-generated built-in.
+frequency.  Symbols are stored twice: as a string of token ids, each wrapped
+in its own spaces (``" 12  34  56 "``), so merging the pair ``(12, 34)``
+into ``99`` is ``replace(w, " 12  34 ", " 99 ")``, a left-to-right,
+non-overlapping rewrite done by a code-generated built-in; and as an id
+array that pair counting slices without parsing.  A round re-parses the
+array only for words its merges changed.
 
 Each round counts adjacent pairs weighted by frequency (partial and final
 aggregation), fetches only the top candidates to the driver, and accepts a
@@ -58,25 +60,29 @@ def symbol_chars(word: Column) -> Column:
 
 
 def word_table(pretoken_counts: DataFrame) -> DataFrame:
-    """``word, freq, w`` with ``w`` the spaced id string of its symbols."""
+    """``word, freq, w, s``: ``w`` the spaced id string of the word's
+    symbols (rewritten by merges), ``s`` the same ids as an array (counted)."""
     ids = F.transform(symbol_chars(F.col("word")),
                       lambda c: F.concat(F.lit(" "), F.try_element_at(symbol_id_map(), c).cast("string"), F.lit(" ")))
-    return pretoken_counts.select("word", F.col("freq").cast("long").alias("freq"),
-                                  F.array_join(ids, "").alias("w"))
+    return (pretoken_counts.select("word", F.col("freq").cast("long").alias("freq"),
+                                   F.array_join(ids, "").alias("w"))
+            .withColumn("s", word_ids(F.col("w"))))
 
 
-def word_ids(w: Column) -> Column:
-    """Token ids of a spaced id string."""
+def word_ids(w: Column | str) -> Column:
+    """Token ids of a spaced id string (a column, or a column name)."""
+    if isinstance(w, str):
+        return F.expr(f"transform(split(trim(`{w}`), '  '), x -> cast(x AS INT))")
     return F.transform(F.split(F.trim(w), "  "), lambda x: x.cast("int"))
 
 
-def count_pairs(words: DataFrame, w_col: str = "w") -> DataFrame:
+def count_pairs(words: DataFrame, s_col: str = "s") -> DataFrame:
     """Frequency-weighted adjacent pair counts inside words (overlapping
     occurrences count separately; pairs never span words)."""
-    ids = word_ids(F.col(w_col))
+    ids = F.col(s_col)
     n = F.size(ids)
     pairs = F.arrays_zip(F.slice(ids, 1, n - 1).alias("left_id"), F.slice(ids, 2, n - 1).alias("right_id"))
-    return (words.filter(F.instr(F.col(w_col), "  ") > 0)
+    return (words.filter(n > 1)
             .select("freq", F.inline(pairs))
             .groupBy("left_id", "right_id").agg(F.sum("freq").cast("long").alias("freq")))
 
@@ -123,13 +129,16 @@ def choose_batch(candidates: Sequence[tuple[int, int, int]], tokens: Sequence[st
     return batch
 
 
-def apply_batch(words: DataFrame, batch, w_col: str = "w") -> DataFrame:
+def apply_batch(words: DataFrame, batch, w_col: str = "w", s_col: str = "s") -> DataFrame:
     """Apply the merges of a batch in order, each left to right without
-    overlap."""
+    overlap.  Only words the batch changed have their id array re-parsed."""
     w = F.col(w_col)
     for left, right, new_id, *_ in batch:
         w = F.replace(w, F.lit(f" {left}  {right} "), F.lit(f" {new_id} "))
-    return words.withColumn(w_col, w)
+    keep = [c for c in words.columns if c not in (w_col, s_col)]
+    rewritten = words.select(*keep, F.col(w_col).alias("_old"), F.col(s_col), w.alias(w_col))
+    return rewritten.select(*keep, w_col, F.when(F.col(w_col) == F.col("_old"), F.col(s_col))
+                            .otherwise(word_ids(w_col)).alias(s_col))
 
 
 @dataclass
@@ -141,7 +150,7 @@ class TrainResult:
 
 def train_bpe(spark: SparkSession, pretoken_counts: DataFrame, vocab_size: int = 32768,
               min_frequency: int = 2, candidates: int = 512, checkpoint_every: int = 8,
-              max_batch: int | None = None, rows_per_partition: int = 200_000) -> TrainResult:
+              max_batch: int | None = 256, rows_per_partition: int = 200_000) -> TrainResult:
     """Learn merges until the vocabulary has ``vocab_size`` tokens or the
     best pair count falls below ``min_frequency``.
 
@@ -151,19 +160,27 @@ def train_bpe(spark: SparkSession, pretoken_counts: DataFrame, vocab_size: int =
     checkpoint folder every ``checkpoint_every`` rounds to cut the lineage.
     """
     checkpoint_root(spark)
-    words = word_table(pretoken_counts).select("freq", "w").filter(F.instr("w", "  ") > 0)
+    words = word_table(pretoken_counts).select("freq", "w", "s").filter(F.size("s") > 1)
     words = words.checkpoint(eager=True)
     # Partitions in proportion to the word table: every round is a small
     # aggregate, so per-task overhead, not data, dominates small tables.
     n_words = words.count()
     parts = max(1, -(-n_words // rows_per_partition))
     words = words.repartition(parts).checkpoint(eager=True)
-    saved = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    # Each round is one small aggregate whose shuffle is sized here from the
+    # table; adaptive re-planning would only add per-round latency.
+    settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return _train_loop(spark, words, vocab_size, min_frequency, candidates, checkpoint_every, max_batch)
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", saved)
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def _train_loop(spark, words, vocab_size, min_frequency, candidates, checkpoint_every, max_batch):
@@ -171,9 +188,15 @@ def _train_loop(spark, words, vocab_size, min_frequency, candidates, checkpoint_
     token_ids = {t: i for i, t in enumerate(tokens)}
     merges: list[tuple[int, int, int, int, str, int]] = []
     rounds = 0
-    previous = None
+    # Cached tables of earlier rounds.  One is released only after the table
+    # derived from it has been computed, so no round recomputes (and no plan
+    # stacks) more than one batch of merges.
+    held: list[DataFrame] = []
     while len(tokens) < vocab_size:
         top = top_pairs(count_pairs(words), min_frequency, candidates).collect()
+        for old in held[:-1]:
+            old.unpersist()
+        del held[:-1]
         rounds += 1
         batch = choose_batch([(r["left_id"], r["right_id"], r["freq"]) for r in top], tokens, token_ids,
                              max_size=max_batch, vocab_size=vocab_size, min_frequency=min_frequency)
@@ -184,15 +207,15 @@ def _train_loop(spark, words, vocab_size, min_frequency, candidates, checkpoint_
             if new_id == len(tokens):
                 tokens.append(token)
                 token_ids[token] = new_id
-        nxt = apply_batch(words, batch).filter(F.instr("w", "  ") > 0)
+        nxt = apply_batch(words, batch).filter(F.size("s") > 1)
         if rounds % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
+            words = nxt.checkpoint(eager=True)
+            for old in held:
+                old.unpersist()
+            held = []
         else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        if previous is not None:
-            previous.unpersist()
-        previous = nxt if rounds % checkpoint_every else None
-        words = nxt
-    if previous is not None:
-        previous.unpersist()
+            words = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(words)
+    for old in held:
+        old.unpersist()
     return TrainResult(tokens, merges, rounds)
