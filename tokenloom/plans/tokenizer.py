@@ -186,6 +186,19 @@ def export_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.text(paths["json"], wholetext=True).withColumnRenamed("value", "json")
 
 
+def read_tokenizer_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Render the stored model as the portable single-file description, load
+    that file back into vocabulary and merge tables, and return merges with
+    the ids of both parts and of the result, as ``read_model`` does for the
+    stored tables.  Equal results show the description loses nothing."""
+    out_dir = out_dir or work_dir(spark, "model-json")
+    model = stored_model(spark, data_dir)
+    settings = {"pattern": P.PIECE, "digits": P.DIGIT, "model_max_length": MODEL_MAX_LENGTH}
+    path = f"{out_dir}/tokenizer_json"
+    MS.tokenizer_json(model, settings).coalesce(1).write.mode("overwrite").text(path)
+    return MS.merges_with_ids(MS.read_tokenizer_json(spark, path))
+
+
 def settings_fingerprint(spark: SparkSession, data_dir: str, vocab_size: int, min_frequency: int) -> str:
     """Digest of the training settings and of the input tables' sizes."""
     parts = {"vocab_size": vocab_size, "min_frequency": min_frequency, "pattern": P.PIECE, "digits": P.DIGIT}

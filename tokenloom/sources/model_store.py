@@ -120,6 +120,37 @@ def tokenizer_json(model: Model, settings: dict) -> DataFrame:
     )).alias("json"))
 
 
+TOKENIZER_JSON_SCHEMA = (
+    "added_tokens array<struct<id:int, content:string, special:boolean>>, "
+    "model struct<type:string, unk_token:string, vocab:map<string,int>, merges:array<array<string>>>"
+)
+
+
+def read_tokenizer_json(spark: SparkSession, path: str) -> Model:
+    """Load a rendered single-file tokenizer description back into the
+    vocabulary and merge tables.
+
+    The file is read whole and parsed with ``from_json``; the vocabulary map
+    and the ranked merge list are exploded into rows on the executors.  A
+    token is ``special`` when the description lists it among the added
+    tokens, ``byte`` when it is a single symbol of the byte alphabet, and
+    ``merge`` otherwise.
+    """
+    doc = (spark.read.text(path, wholetext=True)
+           .select(F.from_json("value", TOKENIZER_JSON_SCHEMA).alias("d"))
+           .select(F.col("d.added_tokens").alias("added"), F.col("d.model.vocab").alias("vocab"),
+                   F.col("d.model.merges").alias("merges")))
+    special_ids = F.transform(F.filter("added", lambda t: F.coalesce(t["special"], F.lit(True))), lambda t: t["id"])
+    vocab = doc.select(special_ids.alias("_sp"), F.explode("vocab").alias("token", "token_id")).select(
+        F.col("token_id").cast("int").alias("token_id"), "token",
+        F.when(F.array_contains("_sp", F.col("token_id")), F.lit("special"))
+        .when(F.length("token") == 1, F.lit("byte")).otherwise(F.lit("merge")).alias("kind"))
+    merges = doc.select(F.posexplode("merges").alias("merge_rank", "pair")).select(
+        F.col("merge_rank").cast("int").alias("merge_rank"),
+        F.col("pair")[0].alias("left_token"), F.col("pair")[1].alias("right_token"))
+    return Model(vocab, merges)
+
+
 def write_model(model: Model, meta: DataFrame, path: str, settings: dict | None = None) -> dict:
     """Store vocabulary, merges and the portable JSON under ``path``; the
     settings row is written last so its presence marks a complete model."""
