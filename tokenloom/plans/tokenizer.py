@@ -16,7 +16,7 @@ from tokenloom.operators import clean as C
 from tokenloom.operators import encode as E
 from tokenloom.operators import segment as G
 from tokenloom.operators import train as TR
-from tokenloom.plans.corpus import mixed_corpus, read
+from tokenloom.plans.corpus import load_spec, mixed_corpus, read, union_sources
 from tokenloom.session import table_path, work_dir
 from tokenloom.sources import model_store as MS
 
@@ -350,10 +350,8 @@ def encode_training_corpus(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.parquet(out_dir)
 
 
-def compression_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    codec = E.Codec(stored_model(spark, data_dir))
-    mixed = mixed_corpus(spark, data_dir)
-    enc = codec.encode(mixed, "text", ["domain", "text"])
+def _compression_by_domain(codec: E.Codec, docs: DataFrame) -> DataFrame:
+    enc = codec.encode(docs, "text", ["domain", "text"])
     agg = enc.groupBy("domain").agg(F.count(F.lit(1)).alias("docs"), F.sum(F.length("text")).cast("long").alias("chars"),
                                     F.sum(F.octet_length("text")).cast("long").alias("bytes"),
                                     F.sum("n_tokens").cast("long").alias("tokens"))
@@ -363,6 +361,27 @@ def compression_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(pos, F.col("bytes") / F.col("tokens")).cast("double").alias("bytes_per_token"))
 
 
+def compression_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters, bytes and tokens per domain of the mixed corpus under the
+    stored tokenizer."""
+    codec = E.Codec(stored_model(spark, data_dir))
+    return _compression_by_domain(codec, mixed_corpus(spark, data_dir))
+
+
+def held_out_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compression of the stored tokenizer on held-out text: every cleaned,
+    eligible source document that the mix did not admit, per domain.
+
+    The admitted keys are removed with an anti join on ``(domain, seq)``;
+    Spark sizes that join at run time (the admitted side is bounded by the
+    byte budget, the eligible side grows with the sources)."""
+    spec = load_spec(spark, data_dir)
+    eligible = union_sources(spark, data_dir, spec).select("domain", "seq", "text")
+    admitted = mixed_corpus(spark, data_dir).select("domain", "seq")
+    held_out = eligible.join(admitted, ["domain", "seq"], "left_anti")
+    return _compression_by_domain(E.Codec(stored_model(spark, data_dir)), held_out)
+
+
 # ------------------------------------------------ SQL statements of results
 # DuckDB SQL over the tables registered as views under their own names.
 
