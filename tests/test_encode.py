@@ -67,3 +67,13 @@ def test_special_segments(spark, sf_small):
 
 def test_stored_model_is_consistent(spark, sf_small):
     assert MS.validate(model(spark, sf_small)).count() == 0
+
+
+def test_spreading_documents_does_not_change_ids(spark, sf_small):
+    model = MS.read_model_tables(spark, os.path.join(sf_small, "tok_vocab.parquet"),
+                                 os.path.join(sf_small, "tok_merges.parquet"))
+    codec = E.Codec(model)
+    docs = spark.read.parquet(os.path.join(sf_small, "web_docs.parquet")).filter(F.col("text").isNotNull())
+    plain = codec.encode(docs, "text", ["doc_id"]).select("doc_id", "ids").collect()
+    spread = codec.encode(docs, "text", ["doc_id"], spread_by=["doc_id"]).select("doc_id", "ids").collect()
+    assert sorted(plain) == sorted(spread)

@@ -241,7 +241,7 @@ def train_tokenizer_job(spark: SparkSession, data_dir: str, vocab_size: int = 32
 def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     codec = E.Codec(stored_model(spark, data_dir))
     docs = read(spark, data_dir, "web_docs").filter(F.col("text").isNotNull()).select("doc_id", "text")
-    return codec.encode(docs, "text", ["doc_id"]).select("doc_id", "ids", "n_tokens")
+    return codec.encode(docs, "text", ["doc_id"], spread_by=["doc_id"]).select("doc_id", "ids", "n_tokens")
 
 
 def decode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +295,7 @@ def _digit_checks(codec, texts_col="text"):
 def digit_isolation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     codec = E.Codec(stored_model(spark, data_dir))
     docs = read(spark, data_dir, "web_docs").filter(F.col("text").isNotNull()).select("doc_id", "text")
-    enc = codec.encode(docs, "text", ["doc_id", "text"])
+    enc = codec.encode(docs, "text", ["doc_id", "text"], spread_by=["doc_id"])
     a, d, m = _digit_checks(codec)
     return enc.select("doc_id", a.alias("ascii_digits"), d.alias("digit_tokens"), m.alias("mixed_tokens"))
 
@@ -344,14 +344,14 @@ def encode_training_corpus(spark: SparkSession, data_dir: str, out_dir: str | No
     """Encode the whole mixed corpus with the stored model and write the ids."""
     codec = E.Codec(stored_model(spark, data_dir))
     mixed = mixed_corpus(spark, data_dir)
-    enc = codec.encode(mixed, "text", ["slot", "domain", "seq"])
+    enc = codec.encode(mixed, "text", ["slot", "domain", "seq"], spread_by=["slot"])
     out_dir = out_dir or work_dir(spark, "encoded-corpus")
     enc.select("slot", "domain", "seq", "ids", "n_tokens").write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
 def _compression_by_domain(codec: E.Codec, docs: DataFrame) -> DataFrame:
-    enc = codec.encode(docs, "text", ["domain", "text"])
+    enc = codec.encode(docs, "text", ["domain", "text"], spread_by=["domain", "seq"])
     agg = enc.groupBy("domain").agg(F.count(F.lit(1)).alias("docs"), F.sum(F.length("text")).cast("long").alias("chars"),
                                     F.sum(F.octet_length("text")).cast("long").alias("bytes"),
                                     F.sum("n_tokens").cast("long").alias("tokens"))
