@@ -83,3 +83,25 @@ def test_choose_batch_rules():
     batch = TR.choose_batch([(a, a, 9), (c, d, 8)], tokens, ids)
     assert [(x[0], x[1]) for x in batch] == [(a, a)]
     assert all(len(s) == 1 for s in B.symbols_in_order())
+
+
+def test_training_job_reuses_a_finished_model(spark, sf_small, tmp_path, monkeypatch):
+    from tokenloom.plans import tokenizer
+
+    out = str(tmp_path / "model")
+    first = tokenizer.train_tokenizer_job(spark, sf_small, vocab_size=263 + 12, out_dir=out).collect()
+    assert first[0]["status"] == "complete"
+
+    def refuse(*a, **k):
+        raise AssertionError("a finished model for the same settings must be reused")
+
+    monkeypatch.setattr(TR, "train_bpe", refuse)
+    again = tokenizer.train_tokenizer_job(spark, sf_small, vocab_size=263 + 12, out_dir=out).collect()
+    assert [r["run_id"] for r in again] == [r["run_id"] for r in first]
+    monkeypatch.undo()
+    # Other settings in the same folder train a new model beside the first.
+    other = tokenizer.train_tokenizer_job(spark, sf_small, vocab_size=263 + 13, out_dir=out).collect()
+    assert other[0]["vocab_size_target"] == 263 + 13 and other[0]["run_id"] != first[0]["run_id"]
+    monkeypatch.setattr(TR, "train_bpe", refuse)
+    back = tokenizer.train_tokenizer_job(spark, sf_small, vocab_size=263 + 12, out_dir=out).collect()
+    assert [r["run_id"] for r in back] == [r["run_id"] for r in first]

@@ -7,6 +7,7 @@ import hashlib
 import json
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -210,13 +211,38 @@ def settings_fingerprint(spark: SparkSession, data_dir: str, vocab_size: int, mi
     return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:16]
 
 
+def stored_run(spark: SparkSession, model_dir: str, fingerprint: str) -> DataFrame | None:
+    """The completion record of the latest complete model under
+    ``model_dir`` trained with ``fingerprint``, else None.  Each run stores
+    its model in its own ``run-<id>`` folder with the record written last, so
+    a folder without a record is an interrupted run and is never reused."""
+    pattern = f"{model_dir.rstrip('/')}/run-*/model_meta"
+    try:
+        meta = spark.read.parquet(pattern)
+    except AnalysisException:
+        return None
+    match = meta.filter((F.col("status") == "complete") & (F.col("fingerprint") == F.lit(fingerprint)))
+    latest = match.orderBy(F.desc("ended_at"), F.desc("run_id")).limit(1).cache()
+    return latest if latest.count() > 0 else None
+
+
 def train_tokenizer_job(spark: SparkSession, data_dir: str, vocab_size: int = 32768, min_frequency: int = 2,
                         out_dir: str | None = None) -> DataFrame:
     """Mix the corpus, learn the vocabulary, store vocabulary, merges and
-    settings, and write the run marker last.  Returns the run record."""
+    settings, and write the run marker last.  Returns the run record.
+
+    Models are stored under ``out_dir`` (by default a new folder under the
+    checkpoint directory), one ``run-<id>`` folder per run.  When ``out_dir``
+    already holds a complete model whose record carries the same settings
+    fingerprint, that model is reused and nothing is trained."""
+    fingerprint = settings_fingerprint(spark, data_dir, vocab_size, min_frequency)
+    if out_dir is not None:
+        reused = stored_run(spark, out_dir, fingerprint)
+        if reused is not None:
+            return reused
     out_dir = out_dir or work_dir(spark, "trained-model")
     started = datetime.now(timezone.utc)
-    fingerprint = settings_fingerprint(spark, data_dir, vocab_size, min_frequency)
+    run_id = int(started.timestamp() * 1000)
     res = TR.train_bpe(spark, count_pretokens(spark, data_dir), vocab_size, min_frequency)
     vocab = spark.createDataFrame(
         [(i, t, "special" if i < TR.N_SPECIAL else ("byte" if i < TR.N_SPECIAL + 256 else "merge"))
@@ -226,13 +252,13 @@ def train_tokenizer_job(spark: SparkSession, data_dir: str, vocab_size: int = 32
         "merge_rank int, left_token string, right_token string")
     model = MS.Model(vocab, merges)
     ended = datetime.now(timezone.utc)
-    run = {"run_id": int(started.timestamp() * 1000), "vocab_size_target": vocab_size,
+    run = {"run_id": run_id, "vocab_size_target": vocab_size,
            "min_frequency": min_frequency, "started_at": started, "ended_at": ended}
     meta = model_meta(spark, vocab, run).withColumn("fingerprint", F.lit(fingerprint)) \
         .withColumn("status", F.lit("complete")).withColumn("rounds", F.lit(res.rounds))
     settings = {"pattern": P.PIECE, "digits": P.DIGIT, "model_max_length": MODEL_MAX_LENGTH,
                 "vocab_size": vocab_size, "min_frequency": min_frequency}
-    paths = MS.write_model(model, meta, out_dir, settings)
+    paths = MS.write_model(model, meta, f"{out_dir.rstrip('/')}/run-{run_id}", settings)
     return spark.read.parquet(paths["meta"])
 
 
