@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions import byte_alphabet as B
 from tokenloom.functions import patterns as P
-from tokenloom.session import checkpoint_root
+from tokenloom.session import hadoop_delete, work_dir
 
 N_SPECIAL = len(P.SPECIAL_TOKENS)
 
@@ -148,6 +148,32 @@ class TrainResult:
     rounds: int
 
 
+class _RoundTables:
+    """Word tables written between rounds to cut the lineage.
+
+    Each is a Parquet table in a folder this run creates under the shared
+    checkpoint directory; a table is deleted once its successor has been
+    written, so a long run holds one or two copies of the word table rather
+    than one per checkpoint."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = work_dir(spark, "bpe-rounds")
+        self.live: list[str] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        out = self.spark.read.parquet(path)
+        for old in self.live:
+            hadoop_delete(self.spark, old)
+        self.live = [path]
+        return out
+
+    def close(self) -> None:
+        hadoop_delete(self.spark, self.root)
+
+
 def train_bpe(spark: SparkSession, pretoken_counts: DataFrame, vocab_size: int = 32768,
               min_frequency: int = 2, candidates: int = 512, checkpoint_every: int = 8,
               max_batch: int | None = 256, rows_per_partition: int = 200_000) -> TrainResult:
@@ -156,34 +182,38 @@ def train_bpe(spark: SparkSession, pretoken_counts: DataFrame, vocab_size: int =
 
     The word table stays distributed; per round only the top ``candidates``
     pairs reach the driver.  Words down to one symbol are dropped, the table
-    is kept in memory between rounds and checkpointed to the shared
-    checkpoint folder every ``checkpoint_every`` rounds to cut the lineage.
+    is kept in memory between rounds and written to the shared checkpoint
+    folder every ``checkpoint_every`` rounds to cut the lineage (only the
+    latest written table is kept).
     """
-    checkpoint_root(spark)
-    words = word_table(pretoken_counts).select("freq", "w", "s").filter(F.size("s") > 1)
-    words = words.checkpoint(eager=True)
-    # Partitions in proportion to the word table: every round is a small
-    # aggregate, so per-task overhead, not data, dominates small tables.
-    n_words = words.count()
-    parts = max(1, -(-n_words // rows_per_partition))
-    words = words.repartition(parts).checkpoint(eager=True)
-    # Each round is one small aggregate whose shuffle is sized here from the
-    # table; adaptive re-planning would only add per-round latency.
-    settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.enabled": "false"}
-    saved = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
+    tables = _RoundTables(spark)
     try:
-        return _train_loop(spark, words, vocab_size, min_frequency, candidates, checkpoint_every, max_batch)
+        words = word_table(pretoken_counts).select("freq", "w", "s").filter(F.size("s") > 1)
+        words = tables.write(words, "words")
+        # Partitions in proportion to the word table: every round is a small
+        # aggregate, so per-task overhead, not data, dominates small tables.
+        n_words = words.count()
+        parts = max(1, -(-n_words // rows_per_partition))
+        words = tables.write(words.repartition(parts), "round-0")
+        # Each round is one small aggregate whose shuffle is sized here from
+        # the table; adaptive re-planning would only add per-round latency.
+        settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.enabled": "false"}
+        saved = {k: spark.conf.get(k, None) for k in settings}
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        try:
+            return _train_loop(tables, words, vocab_size, min_frequency, candidates, checkpoint_every, max_batch)
+        finally:
+            for k, v in saved.items():
+                if v is None:
+                    spark.conf.unset(k)
+                else:
+                    spark.conf.set(k, v)
     finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+        tables.close()
 
 
-def _train_loop(spark, words, vocab_size, min_frequency, candidates, checkpoint_every, max_batch):
+def _train_loop(tables, words, vocab_size, min_frequency, candidates, checkpoint_every, max_batch):
     tokens = base_vocabulary()
     token_ids = {t: i for i, t in enumerate(tokens)}
     merges: list[tuple[int, int, int, int, str, int]] = []
@@ -209,7 +239,7 @@ def _train_loop(spark, words, vocab_size, min_frequency, candidates, checkpoint_
                 token_ids[token] = new_id
         nxt = apply_batch(words, batch).filter(F.size("s") > 1)
         if rounds % checkpoint_every == 0:
-            words = nxt.checkpoint(eager=True)
+            words = tables.write(nxt, f"round-{rounds}")
             for old in held:
                 old.unpersist()
             held = []
