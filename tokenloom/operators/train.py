@@ -164,7 +164,7 @@ class _RoundTables:
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
         df.write.parquet(path)
-        out = self.spark.read.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
         for old in self.live:
             hadoop_delete(self.spark, old)
         self.live = [path]
@@ -175,7 +175,7 @@ class _RoundTables:
 
 
 def train_bpe(spark: SparkSession, pretoken_counts: DataFrame, vocab_size: int = 32768,
-              min_frequency: int = 2, candidates: int = 512, checkpoint_every: int = 8,
+              min_frequency: int = 2, candidates: int = 512, checkpoint_every: int = 16,
               max_batch: int | None = 256, rows_per_partition: int = 200_000) -> TrainResult:
     """Learn merges until the vocabulary has ``vocab_size`` tokens or the
     best pair count falls below ``min_frequency``.
