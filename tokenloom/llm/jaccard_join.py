@@ -126,7 +126,8 @@ def _similar_profiles(percent: int) -> Callable[[Batches], Batches]:
 
     A document within ``near`` of a leader follows it; any other becomes a
     leader.  By the triangle inequality a linked pair has a leader within
-    ``far`` of both, and each document gets an edge to all leaders so close.
+    ``far`` of both, so all that is so close to a leader belongs together.  Each
+    document gets one edge at most, to the first of those it belongs with.
     """
     def run(batches: Batches) -> Batches:
         for group in runs(batches, "meeting"):
@@ -136,16 +137,16 @@ def _similar_profiles(percent: int) -> Callable[[Batches], Batches]:
             near = (100 - percent) * size // percent
             # Two alone are each other's only possible partner.
             far = np.full(2, near.max()) if len(ids) == 2 else -(-200 * (100 - percent) * size // percent**2)
-            free = np.ones(len(ids), bool)
-            a, b = [], []
+            free, first = np.ones(len(ids), bool), np.arange(len(ids))
             for x in range(len(ids)):
                 if free[x]:
                     apart = np.abs(profile - profile[x].astype(np.int16)).sum(axis=1)
                     free &= apart > near
-                    close = np.flatnonzero(apart <= far)
-                    a.append(ids[close])
-                    b.append(np.full(len(close), ids[x]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+                    joined = np.zeros(len(ids), bool)
+                    joined[first[apart <= far]] = True
+                    first[joined[first]] = joined.argmax()
+            moved = first != np.arange(len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[first[moved]])], ["a", "b"])
     return run
 
 

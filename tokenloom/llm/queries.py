@@ -15,9 +15,13 @@ from tokenloom.llm import byte_pairs
 from tokenloom.llm.decontaminate import find_items
 from tokenloom.llm.jaccard_join import join_similar
 from tokenloom.llm.language_id import identify, learn_languages
+from tokenloom.llm.neighbours import search
 from tokenloom.llm.quality import learn_quality, score_quality
 from tokenloom.llm.shards import assign_shards
 from tokenloom.llm.url_filter import judge_urls
+from tokenloom.llm.warc import read_pages, write_archives
+from tokenloom.llm.word_model import score_texts
+from tokenloom.session import work_dir
 
 #: Hosts (with subdomains) and path prefixes of known standing.
 URL_RULES = {
@@ -59,6 +63,13 @@ def mixed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"), "source")
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is, by a model learned from four folds of five."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_texts(docs, docs.where(fold(5) != 1))
+    return scored.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles."""
     return join_similar(table(spark, data_dir, "documents"), k=3, percent=90)
@@ -70,6 +81,20 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "host", "path", "rule", "verdict", "confidence")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages, written to archives and read back through their index."""
+    pages, folder = table(spark, data_dir, "pages"), work_dir(spark, "archives")
+    archives = write_archives(pages, folder)
+    return read_pages(pages.select("page_id", "url"), folder, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where benchmark items stand in documents."""
     return find_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

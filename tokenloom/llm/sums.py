@@ -11,23 +11,20 @@ from pyspark.sql import DataFrame
 FAN_IN = 16
 
 
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = None
-    for batch in batches:
-        for value in batch.column(0):
-            own = np.frombuffer(value.as_buffer(), np.float64)
-            total = own.copy() if total is None else total + own
-    if total is not None:
+def array_total(parts: DataFrame, size: int, kind: type = np.float64) -> np.ndarray:
+    """The sum of the arrays, each of ``size`` numbers of one kind, in the binary
+    column ``part``.  Each step adds up about 16 arrays in a task, one after
+    another, so neither a task nor the driver holds many of them."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, kind)
+        for batch in batches:
+            for value in batch.column(0):
+                total += np.frombuffer(value.as_buffer(), kind)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
-
-def array_total(parts: DataFrame, size: int) -> np.ndarray:
-    """The sum of the float64 arrays, each of ``size`` numbers, in the binary
-    column ``part``.  Each step adds up to 16 arrays in a task, so neither a
-    task nor the driver holds more than that many."""
     tasks = parts.rdd.getNumPartitions()
     while tasks > FAN_IN:
         tasks = -(-tasks // FAN_IN)
-        parts = parts.repartition(tasks).mapInArrow(_add, "part binary")
+        parts = parts.repartition(tasks).mapInArrow(add, "part binary")
     rows = parts.toLocalIterator()
-    return sum((np.frombuffer(row.part, np.float64) for row in rows), np.zeros(size))
+    return sum((np.frombuffer(row.part, kind) for row in rows), np.zeros(size))
