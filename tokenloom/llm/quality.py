@@ -82,13 +82,17 @@ def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size:
     return QualityModel(weights.astype(np.float64), float(bias[1] - bias[0]))
 
 
-def learn_quality(labelled: DataFrame, most: int = 6000) -> QualityModel:
-    """Learn from ``labelled`` (doc_id, text, quality 0 or 1; others are left
-    out).  Uses ``most`` rows at most, those with the smallest hash of doc_id, so
-    that one task can train; without rows every score is 0.5.
+def learn_quality(docs: DataFrame, labels: DataFrame, most: int = 6000) -> QualityModel:
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id,
+    quality) marks with 0 or 1; other labels are left out.
+
+    Uses the ``most`` labels with the smallest hash of doc_id, so that one task
+    can train.  Without labelled texts every score is 0.5.
     """
-    rows = labelled.where("quality in (0, 1)").select(
-        "text", F.col("quality").cast("int"), F.xxhash64("doc_id").alias("at")).orderBy("at", "text").limit(most)
+    chosen = (labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int"), F.xxhash64("doc_id").alias("at"))
+              .orderBy("at", "doc_id").limit(most))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .repartition(1).sortWithinPartitions("at", "text").select("text", "quality"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, labels = [], []
@@ -105,7 +109,7 @@ def learn_quality(labelled: DataFrame, most: int = 6000) -> QualityModel:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias])], ["weights", "bias"])
 
-    found = rows.coalesce(1).mapInArrow(fit, "weights binary, bias double").collect()
+    found = rows.mapInArrow(fit, "weights binary, bias double").collect()
     if not found:
         return QualityModel(np.zeros(BUCKETS), 0.0)
     return QualityModel(np.frombuffer(found[0].weights, np.float64), found[0].bias)

@@ -112,6 +112,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learned from labels of four folds of five."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     labels = table(spark, data_dir, "labels").where(fold(5) != 0).select("doc_id", "quality")
-    scored = score_quality(docs, learn_quality(docs.join(labels, "doc_id")))
+    scored = score_quality(docs, learn_quality(docs, labels))
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
