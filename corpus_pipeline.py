@@ -35,8 +35,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the labelled ones show to be good with a chance of 0.3 or more."""
-    labels = table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = learn_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_quality(docs, table(spark, data_dir, "labels"))
     return _kept(docs, lambda rows: score_quality(rows, model).where("score >= 0.3"))
 
 
