@@ -29,7 +29,8 @@ def _numbered(rows: DataFrame, group: str, total: str, at: Column, order: list[s
     starts = rows.groupBy(group, "bin").count().select(
         group, "bin", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     own = Window.partitionBy(group, "bin").orderBy("at", *order)
-    return (rows.withColumn("own", F.row_number().over(own) - 1).join(starts, [group, "bin"])
+    # Dealt out by bin too: a join by group alone would leave a large group in one task.
+    return (rows.repartition(group, "bin").withColumn("own", F.row_number().over(own) - 1).join(starts, [group, "bin"])
             .withColumn(name, F.col("start") + F.col("own")).drop("start", "own", "bin", "at"))
 
 
