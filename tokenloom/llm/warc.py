@@ -29,6 +29,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tokenloom.llm.tables import stored
+
 BLOCK_KEYS = 1000
 Key = tuple[str, int]
 
@@ -128,9 +130,10 @@ def write_archives(pages: DataFrame, folder: str, least: int = 100) -> list[tupl
     pages = pages.where("page_id is not null").select(
         F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"), url_key(F.col("url")).alias("url_key"),
         html.alias("payload"), F.sha2(html, 256).alias("digest"))
-    first = (pages.where(F.octet_length("payload") >= least).groupBy("digest")
-             .agg(F.count("*").alias("copies"), F.min(F.struct("page_id", "url_key", "url")).alias("first"))
-             .where("copies > 1"))
+    # Stored, so that Spark knows how small it is before it moves any payload.
+    first = stored(pages.where(F.octet_length("payload") >= least).groupBy("digest")
+                   .agg(F.count("*").alias("copies"), F.min(F.struct("page_id", "url_key", "url")).alias("first"))
+                   .where("copies > 1"), "shared-payloads")
     refers = F.col("first.page_id") != F.col("page_id")
     rows = pages.join(first, "digest", "left").select(
         "page_id", "url", "url_key", "digest", F.when(refers, None).otherwise(F.col("payload")).alias("payload"),
