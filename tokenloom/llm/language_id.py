@@ -76,7 +76,7 @@ def learn_languages(docs: DataFrame) -> Languages:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((n, width))
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 data, offsets = text_bytes(part.column("text"))
                 sizes = np.diff(offsets)
                 which = np.repeat(np.searchsorted(names, part.column("lang").to_numpy(zero_copy_only=False)), sizes)
@@ -123,27 +123,34 @@ def best_paths(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndar
     return path
 
 
-def _label(texts: pa.Array, model: Languages, penalty: float) -> list[pa.Array]:
-    """Language, score and spans of each text."""
+def _word_scores(texts: pa.Array, model: Languages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The script and the scores (word x language) of each word, and the number
+    of words of each text."""
     data, offsets = text_bytes(texts)
     starts, _, first = word_spans(data, offsets)
-    n, count = len(offsets) - 1, len(model.names)
-    script, scores = np.zeros(0, np.uint8), np.zeros((0, count), np.float32)
-    if len(starts):
-        bucket = byte_trigrams(data, offsets, _CODES, BITS)
-        rows = model.weights[bucket]
-        rows[_CODES[data] == 32] = 0
-        scores = np.add.reduceat(rows, starts)
-        script = np.maximum.reduceat(script_of_bytes(data), starts)
-    number = np.arange(len(starts)) - np.repeat(first[:-1], np.diff(first))
+    if not len(starts):
+        return np.zeros(0, np.uint8), np.zeros((0, len(model.names)), np.float32), np.diff(first)
+    rows = model.weights[byte_trigrams(data, offsets, _CODES, BITS)]
+    rows[_CODES[data] == 32] = 0
+    return np.maximum.reduceat(script_of_bytes(data), starts), np.add.reduceat(rows, starts), np.diff(first)
+
+
+def _label(texts: pa.Array, model: Languages, penalty: float) -> list[pa.Array]:
+    """Language, score and spans of each text."""
+    n, count = len(texts), len(model.names)
+    # Scores take many times the memory of their bytes, so they come in small parts.
+    parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 20)
+    script, scores, counts = map(np.concatenate, zip(*(_word_scores(p.column(0), model) for p in parts)))
+    first = np.concatenate(([0], np.cumsum(counts)))
+    number = np.arange(len(script)) - np.repeat(first[:-1], counts)
     lettered = script > 0
     # A text whose letters are of no listed script is judged by all its words.
-    for i in np.flatnonzero(np.bincount(np.repeat(np.arange(n), np.diff(first))[lettered], minlength=n) == 0):
+    for i in np.flatnonzero(np.bincount(np.repeat(np.arange(n), counts)[lettered], minlength=n) == 0):
         if any(c.isalpha() for c in texts[int(i)].as_py() or ""):
             lettered[first[i]:first[i + 1]] = True
     allowed = model.written[script]
     scores[~allowed & allowed.any(axis=1, keepdims=True)] -= 1e4
-    owner = np.repeat(np.arange(n), np.diff(first))[lettered]
+    owner = np.repeat(np.arange(n), counts)[lettered]
     number, scores = number[lettered], scores[lettered]
     runs = np.searchsorted(owner, np.arange(n + 1))
     path = best_paths(scores, runs, penalty)
