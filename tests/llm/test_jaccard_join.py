@@ -44,7 +44,7 @@ def invented(seed):
     return [(i * 3 + 1, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("k, percent, block", [(3, 90, 4096), (5, 80, 4096), (3, 70, 3)])
+@pytest.mark.parametrize("k, percent, block", [(3, 90, 500_000), (5, 80, 500_000), (3, 70, 400)])
 def test_same_groups_as_comparing_all_pairs(spark, k, percent, block):
     docs = invented(percent)
     df = spark.createDataFrame([(d, t, "x") for d, t in docs], "doc_id long, text string, component string").repartition(3)

@@ -173,9 +173,9 @@ def _links(percent: int) -> Callable[[Batches], Batches]:
 
 
 def _tasks(sets: DataFrame, block: int) -> DataFrame:
-    """A cell of up to ``block`` documents is one task; a larger one is cut into
+    """A cell of up to ``block`` shingles is one task; a larger one is cut into
     blocks, with a task for every two of them."""
-    blocks = sets.groupBy("component").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    blocks = sets.groupBy("component").agg(F.ceil(F.sum(F.octet_length("members")) / (8 * block)).alias("blocks"))
     mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                          lambda i: F.xxhash64("component", F.least(i, "mine"), F.greatest(i, "mine")))
@@ -183,7 +183,7 @@ def _tasks(sets: DataFrame, block: int) -> DataFrame:
             .select("doc_id", "members", F.explode(others).alias("task")))
 
 
-def join_similar(docs: DataFrame, k: int = 5, percent: int = 80, block: int = 4096) -> DataFrame:
+def join_similar(docs: DataFrame, k: int = 5, percent: int = 80, block: int = 500_000) -> DataFrame:
     """Group documents whose sets of ``k``-word shingles have a Jaccard
     similarity of at least ``percent`` / 100.
 
