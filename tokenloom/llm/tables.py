@@ -12,12 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenloom.session import work_dir
 
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table under the shared folder and read it back, so that later
-    steps start from files that outlive any executor."""
+    steps start from files that outlive any executor.  What was shuffled on the
+    way is deleted as soon as the table is written."""
     spark: SparkSession = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
