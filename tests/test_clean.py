@@ -10,12 +10,12 @@ def rows(df, col="text"):
 
 def test_sanitize_cases(spark):
     cases = [
-        (0, ""), (1, "   "), (2, "abc\x00def"), (3, "hello"), (4, None), (5, "\t\xa0\x1c"),
+        (0, ""), (1, "   "), (2, "no\x00ise"), (3, "plain"), (4, None), (5, "\t\xa0\x1c"),
         (6, "\x00 \x00"), (7, " a "), (8, "²①ⅱ০三"), (9, "½Ⅹ十"), (10, "　x "),
     ]
     df = spark.createDataFrame(cases, "case_id int, text string")
     out = {r["case_id"]: r["text"] for r in C.sanitize_corpus(df).collect()}
-    assert out == {2: "abcdef", 3: "hello", 7: " a ", 8: "21203", 9: "½Ⅹ十", 10: "　x "}
+    assert out == {2: "noise", 3: "plain", 7: " a ", 8: "21203", 9: "½Ⅹ十", 10: "　x "}
 
 
 def test_sanitize_is_idempotent(spark):

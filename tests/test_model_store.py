@@ -1,14 +1,17 @@
 import os
 import tempfile
 
+import pytest
+
 from tokenloom.functions import byte_alphabet as B
 from tokenloom.functions import patterns as P
+from tokenloom.operators import encode as E
 from tokenloom.sources import model_store as MS
 
 
 def _render_and_read(spark, model):
     path = os.path.join(tempfile.mkdtemp(prefix="tokenloom-json-"), "tokenizer_json")
-    MS.tokenizer_json(model, {"pattern": P.PIECE}).coalesce(1).write.text(path)
+    MS.tokenizer_json(model).coalesce(1).write.text(path)
     return MS.read_tokenizer_json(spark, path)
 
 
@@ -37,3 +40,19 @@ def test_json_round_trip_of_symbols_that_need_escaping(spark):
     assert sorted(back.vocab.collect()) == sorted(model.vocab.collect())
     assert sorted(back.merges.collect()) == sorted(model.merges.collect())
     assert MS.validate(back).count() == 0
+
+
+def test_standard_tokenizer_file(spark, sf_small):
+    """The package reads our file and gives the same ids; we read what it saves."""
+    tokenizers = pytest.importorskip("tokenizers")
+    stored = MS.read_model_tables(spark, os.path.join(sf_small, "tok_vocab.parquet"),
+                                  os.path.join(sf_small, "tok_merges.parquet"))
+    theirs = tokenizers.Tokenizer.from_str(MS.tokenizer_json(stored).first()["json"])
+    texts = spark.read.parquet(os.path.join(sf_small, "eval_texts.parquet"))
+    for r in E.Codec(stored).encode(texts, "text", ["case_id", "text"]).collect():
+        assert theirs.encode(r["text"], add_special_tokens=False).ids == r["ids"], r["text"]
+    path = os.path.join(tempfile.mkdtemp(prefix="tokenloom-json-"), "tokenizer.json")
+    theirs.save(path)
+    back = MS.read_tokenizer_json(spark, path)
+    assert sorted(back.vocab.collect()) == sorted(stored.vocab.collect())
+    assert sorted(back.merges.collect()) == sorted(stored.merges.collect())

@@ -4,12 +4,12 @@ from tokenloom.functions import byte_alphabet as B
 from tokenloom.operators import segment as G
 
 CASES = [
-    ("    def foo():", ["    ", "def", " foo", "():"]),
-    ("3.14159", ["3", ".", "1", "4", "1", "5", "9"]),
-    ("x += 1", ["x", " +=", " ", "1"]),
-    ("user_id_check", ["user", "_", "id", "_", "check"]),
-    ("#include <iostream>", ["#", "include", " <", "iostream", ">"]),
-    ("we'll", ["we", "'ll"]),
+    ("   let go(){", ["   ", "let", " go", "(){"]),
+    ("20.7;", ["2", "0", ".", "7", ";"]),
+    ("k -= 8", ["k", " -=", " ", "8"]),
+    ("row_no", ["row", "_", "no"]),
+    ("@part [left]", ["@", "part", " [", "left", "]"]),
+    ("they've", ["they", "'ve"]),
     ("DON'T", ["DON", "'", "T"]),
     ("'store", ["'s", "tore"]),
     ("7's", ["7", "'", "s"]),

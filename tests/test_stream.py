@@ -60,3 +60,14 @@ def test_restart_matches_single_run(spark):
     totals = {r["domain"]: r for r in A.domain_totals(spark, p2, SPEC, 60).collect()}
     assert totals["math"]["closed"] and totals["english"]["closed"]
     assert totals["math"]["bytes"] == 30 and totals["english"]["bytes"] == 10
+
+
+def test_late_file_is_admitted(spark):
+    t0 = dt.datetime(2026, 1, 10)
+    folder = tempfile.mkdtemp(prefix="stream-late-")
+    paths = A.StreamPaths(f"{folder}/out", f"{folder}/ck")
+    late = t0 - dt.timedelta(days=3)
+    for part, (event, at) in enumerate([(1, t0), (2, t0 + dt.timedelta(hours=1)), (3, late), (3, late)]):
+        land(spark, f"{folder}/in", part, [(event, at, at, "math", None, 100 + event, "z" * 5, None)])
+    run(spark, f"{folder}/in", paths)
+    assert sorted(r["doc_id"] for r in A.admitted_rows(spark, paths).collect()) == [101, 102, 103]

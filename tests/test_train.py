@@ -105,3 +105,19 @@ def test_training_job_reuses_a_finished_model(spark, sf_small, tmp_path, monkeyp
     monkeypatch.setattr(TR, "train_bpe", refuse)
     back = tokenizer.train_tokenizer_job(spark, sf_small, vocab_size=263 + 12, out_dir=out).collect()
     assert [r["run_id"] for r in back] == [r["run_id"] for r in first]
+
+
+def test_fingerprint_follows_content(spark, tmp_path):
+    """Other text or other ratios, with as many rows, are other inputs."""
+    from tokenloom.plans import tokenizer as Q
+
+    def digest(name, text, ratio, order=1):
+        folder = str(tmp_path / name)
+        rows = [(1, text), (2, "same"), (2, "same")][::order]
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/math_docs.parquet")
+        spark.createDataFrame([("math", ratio)], "domain string, ratio double").write.parquet(f"{folder}/mix_spec.parquet")
+        return Q.settings_fingerprint(spark, folder, 300, 2)
+
+    first = digest("a", "old", 0.4)
+    assert digest("b", "old", 0.4, order=-1) == first
+    assert len({first, digest("c", "new", 0.4), digest("d", "old", 0.7)}) == 3

@@ -38,10 +38,6 @@ GROUP = ["domain", "stratum_rank"]
 KEY = GROUP + ["seq"]
 NARROW = ["domain", "stratum", "stratum_rank", "seq", "n_bytes"]
 
-# Admitted key tables up to this many rows are broadcast when text is
-# attached; larger ones are joined with a shuffle.
-BROADCAST_KEY_ROWS = 2_000_000
-
 
 def narrow_keys(docs: DataFrame) -> DataFrame:
     """The key and byte columns of ``docs``, checkpointed so that the
@@ -54,13 +50,12 @@ def attach_text(admitted: DataFrame, docs: DataFrame) -> DataFrame:
     """Join document text (and score) onto admitted key rows.
 
     The scan of ``docs`` is cut to the admitted key range of each group by
-    literal bounds that reach Parquet; the admitted side is broadcast only
-    when its counted size is below ``BROADCAST_KEY_ROWS``.  The admitted
-    keys (bounded by the byte budget) are checkpointed first so the bound
+    literal bounds that reach Parquet; Spark chooses the join by size.  The
+    admitted keys (bounded by the byte budget) are checkpointed first so the bound
     query and the join do not recompute the budget windows.
     """
     admitted = admitted.checkpoint(eager=True)
-    per_group = admitted.groupBy(*GROUP).agg(F.max("seq").alias("_hi"), F.count(F.lit(1)).alias("_n")).collect()
+    per_group = admitted.groupBy(*GROUP).agg(F.max("seq").alias("_hi")).collect()
     if not per_group:
         return admitted.join(docs.select(*KEY, "text", "score"), KEY)
     cond = F.lit(False)
@@ -68,9 +63,7 @@ def attach_text(admitted: DataFrame, docs: DataFrame) -> DataFrame:
         cond = cond | ((F.col("domain") == F.lit(r["domain"])) & (F.col("stratum_rank") == F.lit(r["stratum_rank"]))
                        & (F.col("seq") <= F.lit(r["_hi"])))
     wide = docs.filter(cond).select(*KEY, "text", "score")
-    n = sum(r["_n"] for r in per_group)
-    side = F.broadcast(admitted) if n <= BROADCAST_KEY_ROWS else admitted
-    return wide.join(side, KEY)
+    return wide.join(admitted, KEY)
 
 
 @dataclass(frozen=True)
@@ -264,10 +257,16 @@ def global_limit(mixed: DataFrame, total_bytes: int, spec: MixSpec) -> DataFrame
     return rt.filter(F.col("_gcum") - F.col("n_bytes") < F.lit(total_bytes)).drop("_all", "_gcum", "_gidx")
 
 
+def mix_keys(docs: DataFrame, spec: MixSpec, total_bytes: int, **kw) -> DataFrame:
+    """The mixed training corpus without its text: slot, domain, stratum,
+    stratum_rank, seq, n_bytes, cum_bytes."""
+    mixed = weighted_interleave(admit(docs, spec, total_bytes, **kw), spec)
+    mixed = global_limit(mixed, total_bytes, spec)
+    return mixed.select("slot", "domain", "stratum", "stratum_rank", "seq", "n_bytes", "cum_bytes")
+
+
 def mix_corpus(docs: DataFrame, spec: MixSpec, total_bytes: int, **kw) -> DataFrame:
     """The mixed training corpus: slot, domain, stratum, seq, text, n_bytes,
     cum_bytes."""
-    mixed = weighted_interleave(admit(docs, spec, total_bytes, **kw), spec)
-    mixed = global_limit(mixed, total_bytes, spec)
-    keys = mixed.select("slot", "domain", "stratum", "stratum_rank", "seq", "n_bytes", "cum_bytes")
+    keys = mix_keys(docs, spec, total_bytes, **kw)
     return attach_text(keys, docs).select("slot", "domain", "stratum", "seq", "text", "n_bytes", "cum_bytes")

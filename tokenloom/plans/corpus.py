@@ -280,6 +280,12 @@ def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.mix_corpus(union_sources(spark, data_dir, spec), spec, total_bytes(spark, data_dir, spec))
 
 
+def mixed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents the mixed corpus has, with their sizes but no text."""
+    spec = load_spec(spark, data_dir)
+    return M.mix_keys(union_sources(spark, data_dir, spec), spec, total_bytes(spark, data_dir, spec))
+
+
 def weighted_interleave(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = load_spec(spark, data_dir)
     admitted = M.admit(union_sources(spark, data_dir, spec), spec, total_bytes(spark, data_dir, spec))
@@ -300,7 +306,7 @@ def mix_report(spark: SparkSession, data_dir: str, mixed: DataFrame | None = Non
     """Rows, bytes and share of target per domain, plus an overall row."""
     spec = load_spec(spark, data_dir)
     tb = total_bytes(spark, data_dir, spec)
-    mixed = mixed if mixed is not None else mixed_corpus(spark, data_dir)
+    mixed = mixed if mixed is not None else mixed_keys(spark, data_dir)
     budgets = M.domain_budgets(read(spark, data_dir, "mix_spec"), tb).select("domain", "target_bytes")
     agg = mixed.groupBy("domain").agg(F.count(F.lit(1)).alias("rows"), F.sum("n_bytes").alias("bytes"))
     per = budgets.join(agg, "domain", "left").select(
@@ -321,7 +327,7 @@ def stratum_coverage(spark: SparkSession, data_dir: str, mixed: DataFrame | None
     spec = load_spec(spark, data_dir)
     tb = total_bytes(spark, data_dir, spec)
     code = spec.get("code")
-    mixed = mixed if mixed is not None else mixed_corpus(spark, data_dir)
+    mixed = mixed if mixed is not None else mixed_keys(spark, data_dir)
     strata = spark.createDataFrame([(s, i) for i, s in enumerate(code.strata)],
                                    "stratum string, stratum_rank int")
     agg = mixed.filter(F.col("domain") == "code").groupBy("stratum").agg(
@@ -339,7 +345,7 @@ def progress_marks(spark: SparkSession, data_dir: str, every: int = 5000,
     """Cumulative rows and bytes per domain at every ``every``-th row of the
     mixed corpus in slot order, and at the last row."""
     spec = load_spec(spark, data_dir)
-    mixed = mixed if mixed is not None else mixed_corpus(spark, data_dir)
+    mixed = mixed if mixed is not None else mixed_keys(spark, data_dir)
     numbered = running_totals(mixed.select("slot", "domain", "n_bytes").withColumn("_all", F.lit(0)),
                               ["_all"], "slot", "n_bytes", cum_col="_c", idx_col="_i")
     pos = F.col("_i") + 1
@@ -360,7 +366,7 @@ def progress_marks(spark: SparkSession, data_dir: str, every: int = 5000,
 
 def repo_contribution(spark: SparkSession, data_dir: str, mixed: DataFrame | None = None) -> DataFrame:
     """Files and bytes each repository contributes to the code domain."""
-    mixed = mixed if mixed is not None else mixed_corpus(spark, data_dir)
+    mixed = mixed if mixed is not None else mixed_keys(spark, data_dir)
     code = mixed.filter(F.col("domain") == "code").select(F.col("seq").alias("file_id"), "n_bytes")
     files = read(spark, data_dir, "code_files").select("file_id", "repo_name")
     per_repo = code.join(files, "file_id").groupBy("repo_name").agg(

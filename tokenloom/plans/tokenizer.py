@@ -182,8 +182,7 @@ def export_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or work_dir(spark, "model")
     model = stored_model(spark, data_dir)
     meta = model_meta_record(spark, data_dir)
-    settings = {"pattern": P.PIECE, "digits": P.DIGIT, "model_max_length": MODEL_MAX_LENGTH}
-    paths = MS.write_model(model, meta, out_dir, settings)
+    paths = MS.write_model(model, meta, out_dir)
     return spark.read.text(paths["json"], wholetext=True).withColumnRenamed("value", "json")
 
 
@@ -194,20 +193,24 @@ def read_tokenizer_json(spark: SparkSession, data_dir: str, out_dir: str | None
     stored tables.  Equal results show the description loses nothing."""
     out_dir = out_dir or work_dir(spark, "model-json")
     model = stored_model(spark, data_dir)
-    settings = {"pattern": P.PIECE, "digits": P.DIGIT, "model_max_length": MODEL_MAX_LENGTH}
     path = f"{out_dir}/tokenizer_json"
-    MS.tokenizer_json(model, settings).coalesce(1).write.mode("overwrite").text(path)
+    MS.tokenizer_json(model).coalesce(1).write.mode("overwrite").text(path)
     return MS.merges_with_ids(MS.read_tokenizer_json(spark, path))
 
 
 def settings_fingerprint(spark: SparkSession, data_dir: str, vocab_size: int, min_frequency: int) -> str:
-    """Digest of the training settings and of the input tables' sizes."""
+    """Digest of the training settings and of the content of every input
+    table, whatever the order of its rows; a missing table counts as such."""
     parts = {"vocab_size": vocab_size, "min_frequency": min_frequency, "pattern": P.PIECE, "digits": P.DIGIT}
     for name in ("math_docs", "code_files", "web_docs", "mix_spec"):
         try:
-            parts[name] = read(spark, data_dir, name).count()
-        except Exception:
+            rows = read(spark, data_dir, name)
+        except AnalysisException:
             parts[name] = None
+            continue
+        row = F.xxhash64(*sorted(rows.columns))
+        # The sum tells repeated rows apart, which cancel out in the other.
+        parts[name] = list(rows.agg(F.count("*"), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 20)))).first())
     return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:16]
 
 
@@ -256,9 +259,7 @@ def train_tokenizer_job(spark: SparkSession, data_dir: str, vocab_size: int = 32
            "min_frequency": min_frequency, "started_at": started, "ended_at": ended}
     meta = model_meta(spark, vocab, run).withColumn("fingerprint", F.lit(fingerprint)) \
         .withColumn("status", F.lit("complete")).withColumn("rounds", F.lit(res.rounds))
-    settings = {"pattern": P.PIECE, "digits": P.DIGIT, "model_max_length": MODEL_MAX_LENGTH,
-                "vocab_size": vocab_size, "min_frequency": min_frequency}
-    paths = MS.write_model(model, meta, f"{out_dir.rstrip('/')}/run-{run_id}", settings)
+    paths = MS.write_model(model, meta, f"{out_dir.rstrip('/')}/run-{run_id}")
     return spark.read.parquet(paths["meta"])
 
 
@@ -312,7 +313,7 @@ def compression_report(spark: SparkSession, data_dir: str, threshold: float = 5.
 
 def _digit_checks(codec, texts_col="text"):
     toks = codec.token_texts(F.col("ids"))
-    digit_tokens = F.size(F.filter(toks, lambda t: t.rlike("^[0-9]$"))).cast("long")
+    digit_tokens = F.size(F.filter(toks, lambda t: t.rlike(r"\A[0-9]\z"))).cast("long")
     mixed_tokens = F.size(F.filter(toks, lambda t: (F.length(t) >= 2) & t.rlike("[0-9]"))).cast("long")
     ascii_digits = F.regexp_count(F.col(texts_col), F.lit("[0-9]")).cast("long")
     return ascii_digits, digit_tokens, mixed_tokens

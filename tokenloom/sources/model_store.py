@@ -18,8 +18,14 @@ from pyspark.sql import functions as F
 from tokenloom.functions import byte_alphabet as B
 from tokenloom.functions import patterns as P
 
-# Vocabularies up to this size are shipped to tasks as constants.
-MAX_SHIPPED_VOCAB = 1 << 20
+
+# How a text is cut, as the ``tokenizers`` package states it: pieces, then
+# single digits, then bytes.
+PRE_TOKENIZER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": P.PIECE}, "behavior": "Isolated", "invert": False},
+    {"type": "Digits", "individual_digits": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False},
+]}
 
 
 @dataclass
@@ -83,7 +89,7 @@ def validate(model: DataFrame | Model) -> DataFrame:
     return fixed.unionByName(dup).unionByName(gap).unionByName(missing_part).unionByName(missing_result)
 
 
-def tokenizer_json(model: Model, settings: dict) -> DataFrame:
+def tokenizer_json(model: Model) -> DataFrame:
     """One-row, one-column table holding the portable tokenizer description
     (vocabulary as a token-to-id map, ranked merges, reserved tokens and the
     pre-tokenizer settings), rendered with Spark's JSON writer.
@@ -96,14 +102,14 @@ def tokenizer_json(model: Model, settings: dict) -> DataFrame:
     ).unionByName(model.merges.select(
         F.lit("m").alias("tag"), F.col("merge_rank").alias("n"), F.lit(None).cast("string").alias("token"),
         F.lit(None).cast("string").alias("kind"), "left_token", "right_token"))
-    is_v, is_m = F.col("tag") == "v", F.col("tag") == "m"
+    is_v, is_m, no = F.col("tag") == "v", F.col("tag") == "m", F.lit(False)
     doc = rows.agg(
         F.array_sort(F.collect_list(F.when(is_v, F.struct("n", "token")))).alias("_v"),
         F.array_sort(F.collect_list(F.when(is_m, F.struct("n", "left_token", "right_token")))).alias("_m"),
         F.array_sort(F.collect_list(F.when(is_v & (F.col("kind") == "special"), F.struct(
-            F.col("n").alias("id"), F.col("token").alias("content"), F.lit(True).alias("special"))))).alias("_s"),
+            F.col("n").alias("id"), F.col("token").alias("content"), no.alias("single_word"), no.alias("lstrip"),
+            no.alias("rstrip"), no.alias("normalized"), F.lit(True).alias("special"))))).alias("_s"),
     )
-    cfg = F.lit(json.dumps(settings, sort_keys=True, default=str))
     return doc.select(F.to_json(F.struct(
         F.lit("1.0").alias("version"),
         F.col("_s").alias("added_tokens"),
@@ -114,21 +120,22 @@ def tokenizer_json(model: Model, settings: dict) -> DataFrame:
                               F.transform("_v", lambda x: x["n"])).alias("vocab"),
             F.transform("_m", lambda x: F.array(x["left_token"], x["right_token"])).alias("merges"),
         ).alias("model"),
-        F.struct(F.lit(P.PIECE).alias("piece_pattern"), F.lit(P.DIGIT).alias("digit_pattern"),
-                 F.lit("byte_level").alias("alphabet")).alias("pre_tokenizer"),
-        F.from_json(cfg, "map<string,string>").alias("settings"),
+        F.from_json(F.lit(json.dumps(PRE_TOKENIZER)), F.schema_of_json(F.lit(json.dumps(PRE_TOKENIZER)))).alias("pre_tokenizer"),
+        F.struct(F.lit("ByteLevel").alias("type"), no.alias("add_prefix_space"), no.alias("trim_offsets"),
+                 no.alias("use_regex")).alias("decoder"),
     )).alias("json"))
 
 
+# An item of merges is a pair, kept as its JSON text, or "left right".
 TOKENIZER_JSON_SCHEMA = (
     "added_tokens array<struct<id:int, content:string, special:boolean>>, "
-    "model struct<type:string, unk_token:string, vocab:map<string,int>, merges:array<array<string>>>"
+    "model struct<type:string, unk_token:string, vocab:map<string,int>, merges:array<string>>"
 )
 
 
 def read_tokenizer_json(spark: SparkSession, path: str) -> Model:
-    """Load a rendered single-file tokenizer description back into the
-    vocabulary and merge tables.
+    """Load a single-file description of a BPE tokenizer, ours or one saved by
+    the ``tokenizers`` package, into vocabulary and merge tables.
 
     The file is read whole and parsed with ``from_json``; the vocabulary map
     and the ranked merge list are exploded into rows on the executors.  A
@@ -141,17 +148,21 @@ def read_tokenizer_json(spark: SparkSession, path: str) -> Model:
            .select(F.col("d.added_tokens").alias("added"), F.col("d.model.vocab").alias("vocab"),
                    F.col("d.model.merges").alias("merges")))
     special_ids = F.transform(F.filter("added", lambda t: F.coalesce(t["special"], F.lit(True))), lambda t: t["id"])
-    vocab = doc.select(special_ids.alias("_sp"), F.explode("vocab").alias("token", "token_id")).select(
+    # Added tokens may be missing from the vocabulary itself.
+    listed = doc.select(special_ids.alias("_sp"), F.explode("vocab").alias("token", "token_id")).union(
+        doc.select(special_ids, F.inline(F.transform("added", lambda t: F.struct(t["content"], t["id"]))))).distinct()
+    vocab = listed.select(
         F.col("token_id").cast("int").alias("token_id"), "token",
         F.when(F.array_contains("_sp", F.col("token_id")), F.lit("special"))
         .when(F.length("token") == 1, F.lit("byte")).otherwise(F.lit("merge")).alias("kind"))
-    merges = doc.select(F.posexplode("merges").alias("merge_rank", "pair")).select(
+    pair = F.coalesce(F.when(F.startswith("pair", F.lit('["')), F.from_json("pair", "array<string>")), F.split("pair", " "))
+    merges = doc.select(F.posexplode("merges").alias("merge_rank", "pair")).withColumn("pair", pair).select(
         F.col("merge_rank").cast("int").alias("merge_rank"),
         F.col("pair")[0].alias("left_token"), F.col("pair")[1].alias("right_token"))
     return Model(vocab, merges)
 
 
-def write_model(model: Model, meta: DataFrame, path: str, settings: dict | None = None) -> dict:
+def write_model(model: Model, meta: DataFrame, path: str) -> dict:
     """Store vocabulary, merges and the portable JSON under ``path``; the
     settings row is written last so its presence marks a complete model."""
     out = {"vocab": f"{path}/vocab", "merges": f"{path}/merges", "json": f"{path}/tokenizer_json",
@@ -159,17 +170,14 @@ def write_model(model: Model, meta: DataFrame, path: str, settings: dict | None
     model.vocab.orderBy("token_id").write.mode("overwrite").parquet(out["vocab"])
     model.merges.orderBy("merge_rank").write.mode("overwrite").parquet(out["merges"])
     stored = read_model_tables(model.vocab.sparkSession, out["vocab"], out["merges"])
-    tokenizer_json(stored, settings or {}).coalesce(1).write.mode("overwrite").text(out["json"])
+    tokenizer_json(stored).coalesce(1).write.mode("overwrite").text(out["json"])
     meta.write.mode("overwrite").parquet(out["meta"])
     return out
 
 
 def shipped_tables(model: Model) -> tuple[list[str], dict[str, int], list[tuple[str, str]]]:
     """Vocabulary and merge list as driver-side lists, for task constants.
-    Their size is bounded by the vocabulary size; larger models are refused."""
-    n = model.vocab.count()
-    if n > MAX_SHIPPED_VOCAB:
-        raise ValueError(f"vocabulary of {n} tokens exceeds {MAX_SHIPPED_VOCAB}")
+    Their size is that of the vocabulary."""
     rows = model.vocab.select("token_id", "token", "kind").collect()
     size = max(r["token_id"] for r in rows) + 1 if rows else 0
     tokens = [None] * size

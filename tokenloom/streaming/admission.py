@@ -1,8 +1,8 @@
 """Budgeted admission of a document stream (Structured Streaming).
 
 Arrivals are read with ``readStream``; redelivered events (identical rows)
-are dropped with a watermarked ``dropDuplicates``, whose state lives in the
-query checkpoint.  Each micro-batch is cleaned and filtered like the batch
+are dropped by event id, however late they come; the ids seen so far live in
+the query checkpoint.  Each micro-batch is cleaned and filtered like the batch
 mix, then admitted per domain in arrival order ``(arrived_at, event_id)``:
 a document is admitted while the domain's running byte sum stays within its
 target, and the first overflow closes the domain for good.
@@ -110,14 +110,12 @@ def admit_batch(batch: DataFrame, batch_id: int, spec: MixSpec, targets: dict, p
 
 
 def start_admission(spark: SparkSession, source_dir: str, spec: MixSpec, total_bytes: int, paths: StreamPaths,
-                    files_per_trigger: int = 1, watermark: str = "1 day") -> StreamingQuery:
+                    files_per_trigger: int = 1) -> StreamingQuery:
     """Start the admission stream over Parquet files arriving in
     ``source_dir``; runs until the available files are processed."""
     targets = spec.targets(total_bytes)
     arrivals = (spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-                .parquet(source_dir)
-                .withWatermark("arrived_at", watermark)
-                .dropDuplicates(["event_id", "arrived_at"]))
+                .parquet(source_dir).dropDuplicates(["event_id"]))
     cleaned = eligible(arrivals, spec)
     return (cleaned.writeStream.foreachBatch(lambda df, bid: admit_batch(df, bid, spec, targets, paths))
             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
