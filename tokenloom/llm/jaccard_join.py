@@ -205,12 +205,13 @@ def join_similar(docs: DataFrame, k: int = 5, percent: int = 80, block: int = 50
            .select("doc_id", F.count("*").over(same_part).alias("size"),
                    F.bit_xor(F.xxhash64("doc_id")).over(same_part).alias("together"))
            .where("size > 1").select(F.xxhash64("size", "together").alias("meeting"), "doc_id").distinct())
-    groups = (met.join(described, "doc_id").join(classes, ["set_a", "set_b"])
-              .groupBy("meeting", "class_id").agg(F.first("n_shingles").alias("n_shingles"),
-                                                  F.first("profile").alias("profile")))
+    # Classes first: profiles are wide, so they join what is left last.
+    own_class = described.join(classes, ["set_a", "set_b"]).select("doc_id", "class_id")
+    profiles = described.select(F.col("doc_id").alias("class_id"), "n_shingles", "profile").dropDuplicates(["class_id"])
+    groups = met.join(own_class, "doc_id").select("meeting", "class_id").distinct().join(profiles, "class_id")
     edges = (groups.repartition("meeting").sortWithinPartitions("meeting", "class_id")
              .mapInArrow(_similar_profiles(percent), "a long, b long"))
-    cells = components(edges)
+    cells = stored(components(edges), "cell-members")  # so that Spark knows its size
 
     sets = stored(docs.join(cells.withColumnRenamed("node", "doc_id"), "doc_id")
                   .mapInArrow(_sets(k), "doc_id long, component long, members binary"), "cells")
@@ -229,5 +230,5 @@ def keep_one_of_each(docs: DataFrame, **settings: int) -> DataFrame:
     finds, the one with the smallest doc_id stays.  Documents without words or
     without doc_id stay."""
     groups = join_similar(docs, **settings)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
+    copies = stored(groups.where("component_id < doc_id").select("doc_id").distinct(), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
