@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from tokenloom.llm.jaccard_join import join_similar, keep_one_of_each
+from tokenloom.llm.jaccard_join import Profiles, join_similar, keep_one_of_each, profiles
 from tokenloom.llm.set_search import link
 
 
@@ -83,3 +83,17 @@ def test_links_connect_what_all_pairs_connect():
     s = [set(x.tolist()) for x in sets]
     every = [(a, b) for a in range(120) for b in range(a) if 100 * len(s[a] & s[b]) >= 80 * len(s[a] | s[b])]
     assert groups(link(sets, 80)) == groups(every)
+
+
+def test_profiles_differ_by_no_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    base = np.unique(rng.integers(0, 2**64, 6000, dtype=np.uint64))
+    sets = [base[:n] for n in (1, 100, 128, 129, 900, 5000)] + [base[40:940], base[1000:]]
+    rows = profiles(np.concatenate(sets), np.concatenate(([0], np.cumsum([len(s) for s in sets]))))
+    group = Profiles(rows, np.array([len(s) for s in sets]))
+    for i, one in enumerate(sets):
+        apart = group.apart(i)
+        assert apart[i] == 0
+        assert all(apart[j] <= len(np.setxor1d(one, other)) for j, other in enumerate(sets))
+    # Long sets without a common member are told apart.
+    assert Profiles(profiles(base, np.array([0, 3000, 6000])), np.array([3000, 3000])).apart(0)[1] > 0.5625 * 3000

@@ -6,8 +6,9 @@ The join finds every link's effect without comparing all pairs:
 1. Documents with equal sets form a class; one of each class goes on.
 2. Each set is cut into more parts than a linked pair can have differences, so
    a linked pair has equal parts.  Documents with an equal part meet.
-3. Those that meet and have a similar profile (counts of shingles in 256 bins,
-   which never differ by more than the sets do) form a cell.
+3. Those that meet and have a similar profile (one bit for whether the shingles
+   of a bin are odd in number; profiles never differ in more bits than the sets
+   do in shingles) form a cell.  The number of bins follows the size of the set.
 4. In each cell a T-occurrence search finds the links (see ``set_search``).
 """
 
@@ -26,7 +27,7 @@ from tokenloom.llm.set_search import link
 from tokenloom.llm.tables import runs, stored
 
 Batches = Iterator[pa.RecordBatch]
-BINS = 256
+PROFILE_BITS = 256, 1 << 15  # of the smallest and the largest profile
 
 
 def _levels(largest: int, percent: int) -> np.ndarray:
@@ -84,18 +85,58 @@ def _set_hashes(members: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [group_sums(mix(members, salt), offsets).view(np.int64) for salt in (5, 6)]
 
 
+def profiles(members: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """A bit for each bin of each set: whether an odd number of members falls
+    into it.  A set has two to four bins a member, within ``PROFILE_BITS``."""
+    sizes = np.diff(offsets)
+    bins = np.clip(1 << np.ceil(np.log2(2 * np.maximum(sizes, 1))).astype(np.int64), *PROFILE_BITS)
+    starts = np.concatenate(([0], np.cumsum(bins)))
+    at = (members & np.repeat(bins - 1, sizes).astype(U64)).astype(np.int64) + np.repeat(starts[:-1], sizes)
+    odd = np.packbits(np.bincount(at, minlength=starts[-1]).astype(np.uint8) & 1, bitorder="little").tobytes()
+    return [odd[i:j] for i, j in zip((starts[:-1] // 8).tolist(), (starts[1:] // 8).tolist())]
+
+
+class Profiles:
+    """Distances between the profiles of a group.  Profiles of different length
+    are compared at the shorter one: folding a profile in half adds its bins up."""
+
+    def __init__(self, rows: list[bytes], sizes: np.ndarray):
+        self.sizes = sizes
+        self.lengths = np.array([len(row) // 8 for row in rows])
+        self.members = {n: np.flatnonzero(self.lengths == n) for n in np.unique(self.lengths).tolist()}
+        self.place = np.empty(len(rows), np.int64)
+        self.tables = {}
+        for n, at in self.members.items():
+            self.place[at] = np.arange(len(at))
+            self.tables[n, n] = np.frombuffer(b"".join(rows[i] for i in at.tolist()), U64).reshape(-1, n)
+
+    def _folded(self, n: int, to: int) -> np.ndarray:
+        if (n, to) not in self.tables:
+            longer = self._folded(n, 2 * to)
+            self.tables[n, to] = longer[:, :to] ^ longer[:, to:]
+        return self.tables[n, to]
+
+    def apart(self, x: int) -> np.ndarray:
+        """At most the number of members by which each set differs from set ``x``."""
+        out = np.abs(self.sizes - self.sizes[x])
+        own = int(self.lengths[x])
+        for n, at in self.members.items():
+            to = min(n, own)
+            bits = np.bitwise_count(self._folded(n, to) ^ self._folded(own, to)[self.place[x]])
+            out[at] = np.maximum(out[at], bits.sum(axis=1, dtype=np.int64))
+        return out
+
+
 def _describe(k: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 members, offsets = shingle_sets(part.column("text"), k)
                 sizes = np.diff(offsets)
-                bins = np.repeat(np.arange(len(sizes)), sizes) * BINS + (members >> U64(56)).astype(np.int64)
-                profile = np.minimum(np.bincount(bins, minlength=len(sizes) * BINS), 255).astype(np.uint8)
                 a, b = _set_hashes(members, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes), pa.array(a), pa.array(b),
-                     pa.array([row.tobytes() for row in profile.reshape(-1, BINS)], pa.binary())],
+                     pa.array(profiles(members, offsets), pa.binary())],
                     ["doc_id", "n_shingles", "set_a", "set_b", "profile"])
     return run
 
@@ -133,14 +174,14 @@ def _similar_profiles(percent: int) -> Callable[[Batches], Batches]:
         for group in runs(batches, "meeting"):
             ids = group.column("class_id").to_numpy()
             size = group.column("n_shingles").to_numpy()
-            profile = np.frombuffer(b"".join(group.column("profile").to_pylist()), np.uint8).reshape(-1, BINS)
+            profile = Profiles(group.column("profile").to_pylist(), size)
             near = (100 - percent) * size // percent
             # Two alone are each other's only possible partner.
-            far = np.full(2, near.max()) if len(ids) == 2 else -(-200 * (100 - percent) * size // percent**2)
+            far = np.full(2, near.max()) if len(ids) == 2 else -(-(100 + percent) * (100 - percent) * size // percent**2)
             free, first = np.ones(len(ids), bool), np.arange(len(ids))
             for x in range(len(ids)):
                 if free[x]:
-                    apart = np.abs(profile - profile[x].astype(np.int16)).sum(axis=1)
+                    apart = profile.apart(x)
                     free &= apart > near
                     joined = np.zeros(len(ids), bool)
                     joined[first[apart <= far]] = True
@@ -207,8 +248,8 @@ def join_similar(docs: DataFrame, k: int = 5, percent: int = 80, block: int = 50
            .where("size > 1").select(F.xxhash64("size", "together").alias("meeting"), "doc_id").distinct())
     # Classes first: profiles are wide, so they join what is left last.
     own_class = described.join(classes, ["set_a", "set_b"]).select("doc_id", "class_id")
-    profiles = described.select(F.col("doc_id").alias("class_id"), "n_shingles", "profile").dropDuplicates(["class_id"])
-    groups = met.join(own_class, "doc_id").select("meeting", "class_id").distinct().join(profiles, "class_id")
+    profile = described.select(F.col("doc_id").alias("class_id"), "n_shingles", "profile").dropDuplicates(["class_id"])
+    groups = met.join(own_class, "doc_id").select("meeting", "class_id").distinct().join(profile, "class_id")
     edges = (groups.repartition("meeting").sortWithinPartitions("meeting", "class_id")
              .mapInArrow(_similar_profiles(percent), "a long, b long"))
     cells = stored(components(edges), "cell-members")  # so that Spark knows its size
