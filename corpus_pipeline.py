@@ -51,8 +51,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document; intact tells that they give back its text."""
-    encoded = byte_pairs.encode(docs.select("doc_id", "text", "lang", "source"), tokenizer_file())
-    return byte_pairs.decode(encoded, tokenizer_file(), "decoded").select(
+    encoded = byte_pairs.encode_and_decode(docs.select("doc_id", "text", "lang", "source"), tokenizer_file())
+    return encoded.select(
         "doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
 

@@ -4,7 +4,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from tokenloom.llm.byte_pairs import BytePairs, decode, encode
+from tokenloom.llm.byte_pairs import BytePairs, decode, encode, encode_and_decode
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +28,9 @@ def test_same_ids_as_the_tokenizers_library(spark, path):
     assert got == {i: theirs.encode(t or "", add_special_tokens=False).ids for i, t in rows}
     back = {r.doc_id: r.text for r in decode(encoded, path).collect()}
     assert back == {i: t or "" for i, t in rows}
+    both = encode_and_decode(df, path)
+    assert both.columns == ["doc_id", "text", "extra", "ids", "decoded"]
+    assert {r.doc_id: (r.ids, r.decoded) for r in both.collect()} == {i: (got[i], t or "") for i, t in rows}
 
 
 def test_ids_that_split_a_character(path):

@@ -26,7 +26,7 @@ from tokenloom.llm.hashing import ranges, slices
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pieces whose ids a worker remembers before it starts anew.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 
 def byte_symbols() -> dict[str, int]:
@@ -114,25 +114,31 @@ class BytePairs:
         return self.bytes[ranges(self.starts[ids], self.lengths[ids])].tobytes().decode("utf-8", "replace")
 
 
+Work = Callable[[BytePairs, pa.Array], pa.Array]
+
+
 @lru_cache(2)
 def _loaded(description: str) -> BytePairs:
     """The tokenizer, kept with what it remembers for a worker's next tasks."""
     return BytePairs(description)
 
 
-def _mapped(docs: DataFrame, description: str, column: str, kind: str, source: str,
-            work: Callable[[BytePairs, pa.Array], pa.Array]) -> DataFrame:
-    """``docs`` with a column that ``work`` makes from column ``source``."""
-    given = docs.drop(column)
-    shared = docs.sparkSession.sparkContext.broadcast(description)  # as large as the vocabulary
+def _mapped(docs: DataFrame, tokenizer: str | Path, *steps: tuple[str, str, str, Work]) -> DataFrame:
+    """``docs`` with a column for each step (its name, type, source column and
+    how it is made), all made by one worker."""
+    given = docs.drop(*(step[0] for step in steps))
+    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))  # as large as the vocabulary
+    by_text = steps[0][2] == "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _loaded(shared.value)
         for batch in batches:
-            for part in slices(batch, source) if kind == "array<int>" else [batch]:
-                yield pa.RecordBatch.from_arrays([*part.columns, work(tokenizer, part.column(source))],
-                                                 [*part.schema.names, column])
-    return given.mapInArrow(run, given.withColumn(column, F.lit(None).cast(kind)).schema)
+            for part in slices(batch, "text", 1 << 20) if by_text else [batch]:
+                made: dict[str, pa.Array] = {}
+                for column, _, source, work in steps:
+                    made[column] = work(tokenizer, made[source] if source in made else part.column(source))
+                yield pa.RecordBatch.from_arrays([*part.columns, *made.values()], [*part.schema.names, *made])
+    return given.mapInArrow(run, given.withColumns({s[0]: F.lit(None).cast(s[1]) for s in steps}).schema)
 
 
 def _encode(tokenizer: BytePairs, texts: pa.Array) -> pa.Array:
@@ -153,10 +159,17 @@ def encode(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     A null or empty text has no tokens.  No begin or end tokens are added.  A
     column named ids is replaced; all others stay.
     """
-    return _mapped(docs, Path(tokenizer).read_text("utf-8"), "ids", "array<int>", "text", _encode)
+    return _mapped(docs, tokenizer, ("ids", "array<int>", "text", _encode))
 
 
 def decode(encoded: DataFrame, tokenizer: str | Path, column: str = "text") -> DataFrame:
     """``encoded`` with the text of its column ids, special tokens included, in
     ``column``, which is replaced.  Null ids give an empty text."""
-    return _mapped(encoded, Path(tokenizer).read_text("utf-8"), column, "string", "ids", _decode)
+    return _mapped(encoded, tokenizer, (column, "string", "ids", _decode))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
+    """``docs`` with ids as from ``encode`` and decoded, the text that ``decode``
+    makes of them, in one pass over the texts.  Columns of these names are
+    replaced."""
+    return _mapped(docs, tokenizer, ("ids", "array<int>", "text", _encode), ("decoded", "string", "ids", _decode))

@@ -49,11 +49,10 @@ def fold(parts: int) -> Column:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document and digests of them and of their text."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = byte_pairs.encode(docs, tokenizer_file()).drop("text")
-    decoded = byte_pairs.decode(encoded, tokenizer_file())
+    decoded = byte_pairs.encode_and_decode(docs, tokenizer_file())
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
-                          F.sha2("text", 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def mixed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
