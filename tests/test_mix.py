@@ -60,7 +60,7 @@ def test_fixture_soft_prefix_keeps_crossing_row(spark):
 def test_fixture_small_buckets_same_result(spark):
     docs = fixture_docs(spark).drop("id")
     a = M.mix_corpus(docs, SPEC, 250).collect()
-    b = M.mix_corpus(docs.repartition(7), SPEC, 250, rows_per_bucket=2).collect()
+    b = M.mix_corpus(docs.repartition(7), SPEC, 250, partitions=9).collect()
     assert sorted(a) == sorted(b)
 
 

@@ -2,19 +2,16 @@
 
 A window ``partitionBy(group).orderBy(key)`` sends a whole group to one
 task; with one domain holding a third of the corpus that task is the job.
-Instead the key range of each group is cut into buckets of about
-``rows_per_bucket`` rows:
+Instead rows are range-partitioned by group and key, with borders that Spark
+samples from the keys themselves, so partitions are of similar size however
+the keys are spread:
 
-1. a small aggregate per group gives the key range and row count, hence a
-   bucket width;
+1. each partition's rows are marked with its number, their bucket, and stored;
 2. a partial/final aggregate per (group, bucket) gives bucket totals, a table
-   whose size is rows / ``rows_per_bucket``;
+   of about as many rows as there are partitions;
 3. a window over that small table gives each bucket's offset (bytes and rows
-   before it);
-4. buckets a budget rule can never reach are dropped, and the remaining key
-   range per group becomes a plain ``key <= bound`` filter that reaches the
-   Parquet scan;
-5. the row-level window runs per (group, bucket), adding the bucket offset.
+   before it), and drops buckets that a budget rule can never reach;
+4. the row-level window runs per (group, bucket), adding the bucket offset.
 """
 
 from __future__ import annotations
@@ -25,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-DEFAULT_ROWS_PER_BUCKET = 1 << 16
+from tokenloom.session import checkpoint_root
 
 
 def running_totals(
@@ -37,81 +34,48 @@ def running_totals(
     cum_col: str = "cum",
     idx_col: str = "idx",
     live: Callable[[Column, Column], Column] | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     tie_cols: Sequence[str] = (),
-    stats_from: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add the inclusive running sum ``cum_col`` of ``value_col`` and the
     zero-based position ``idx_col`` of each row within its group, in
     ``(order_col, *tie_cols)`` order.
 
+    ``df`` is stored once, so it should hold keys and sizes, not text.  Keys
+    may be of any type that Spark can order.  Group columns are never null.
+
     ``live(offset, is_first)`` may name the buckets worth computing, given
     the bytes before a bucket and whether it is the group's first bucket;
     rows of other buckets are dropped before the row-level window.  Budget
     rules are monotone in the offset, so live buckets form a prefix.
 
-    ``stats_from`` may give the group and order columns from a cheaper
-    source (a superset of the rows, such as raw key columns) for the key
-    ranges; it only shapes the buckets, never the result.
+    ``partitions`` fixes the number of buckets; by default Spark chooses it as
+    for any shuffle.
     """
-    group_cols = list(group_cols)
-    key = F.col(order_col)
-
-    n_buckets = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)))
-    stats = (
-        (stats_from if stats_from is not None else df).groupBy(*group_cols)
-        .agg(F.min(key).alias("_lo"),
-             F.greatest(F.lit(1), F.ceil((F.max(key) - F.min(key) + 1) / n_buckets)).cast("long").alias("_w"))
-    ).cache()
-
-    def with_bucket(frame: DataFrame) -> DataFrame:
-        # The stats table has one row per group (a domain or a configured
-        # stratum), so broadcasting it is bounded by the mix specification.
-        return frame.join(F.broadcast(stats), group_cols).select(
-            *frame.columns, "_lo", "_w", F.floor((key - F.col("_lo")) / F.col("_w")).cast("long").alias("_bucket"))
-
-    keyed = with_bucket(df)
-
-    totals = keyed.groupBy(*group_cols, "_bucket").agg(
-        F.sum(value_col).alias("_bsum"), F.count(F.lit(1)).alias("_bcnt")
-    )
-    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    place = [*group_cols, "_bucket"]
+    order = [order_col, *tie_cols]
+    checkpoint_root(df.sparkSession)
+    # Borders are sampled anew each time the plan runs; a checkpoint fixes them.
+    number = [] if partitions is None else [partitions]
+    keyed = (df.repartitionByRange(*number, *group_cols, *order)
+             .withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True))
+
+    totals = keyed.groupBy(*place).agg(F.sum(value_col).alias("_bsum"), F.count(F.lit(1)).alias("_bcnt"))
+    in_order = Window.partitionBy(*group_cols).orderBy("_bucket")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *group_cols,
-        "_bucket",
+        *place,
         F.coalesce(F.sum("_bsum").over(before), F.lit(0)).cast("long").alias("_boff"),
         F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).cast("long").alias("_roff"),
-        (F.row_number().over(Window.partitionBy(*group_cols).orderBy("_bucket")) == 1).alias("_first"),
+        (F.row_number().over(in_order) == 1).alias("_first"),
     )
     if live is not None:
         offsets = offsets.filter(live(F.col("_boff"), F.col("_first")))
-    offsets = offsets.cache()
-
-    if live is not None:
-        # Turn the live bucket range of each group into a key bound that
-        # Catalyst pushes into the scan of each union branch.
-        bounds = (
-            offsets.groupBy(*group_cols).agg(F.max("_bucket").alias("_maxb"))
-            .join(F.broadcast(stats), group_cols)
-            .select(*group_cols, (F.col("_lo") + (F.col("_maxb") + 1) * F.col("_w") - 1).alias("_bound"))
-            .collect()
-        )
-        cond = F.lit(False)
-        for row in bounds:
-            match = F.lit(True)
-            for g in group_cols:
-                match = match & (F.col(g) == F.lit(row[g]))
-            cond = cond | (match & (key <= F.lit(row["_bound"])))
-        keyed = with_bucket(df.filter(cond))
 
-    order = [F.col(order_col)] + [F.col(c) for c in tie_cols]
-    within = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
+    within = Window.partitionBy(*place).orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = keyed.join(offsets.select(*group_cols, "_bucket", "_boff", "_roff"), [*group_cols, "_bucket"])
-    return joined.select(
+    return keyed.join(offsets.drop("_first"), place).select(
         *df.columns,
-        (F.col("_boff") + F.sum(value_col).over(running)).cast("long").alias(cum_col),
+        (F.col("_boff") + F.coalesce(F.sum(value_col).over(running), F.lit(0))).cast("long").alias(cum_col),
         (F.col("_roff") + F.row_number().over(within) - 1).cast("long").alias(idx_col),
     )

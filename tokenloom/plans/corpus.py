@@ -80,34 +80,6 @@ def scan_web_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan_or_empty(spark, data_dir, "english")
 
 
-def source_keys(spark: SparkSession, data_dir: str, spec: M.MixSpec) -> DataFrame:
-    """``domain, stratum_rank, seq`` of every candidate row, read from key
-    columns only (no text), to size the buckets of running totals."""
-    parts = []
-    for d in spec.domains:
-        raw = S.open_table(spark, table_path(data_dir, d.source_table))
-        if raw is None:
-            continue
-        if d.strata:
-            strata = list(d.strata)
-            rank = F.array_position(F.array(*[F.lit(x) for x in strata]), F.col("language")) - 1
-            part = raw.filter(F.col("language").isin(strata)).select(
-                F.lit(d.domain).alias("domain"), rank.cast("int").alias("stratum_rank"),
-                F.col("file_id").cast("long").alias("seq"))
-        else:
-            if d.min_score is not None:
-                raw = raw.filter(S.score_passes(F.col("score"), d.min_score))
-            part = raw.select(F.lit(d.domain).alias("domain"), F.lit(0).alias("stratum_rank"),
-                              F.col("doc_id").cast("long").alias("seq"))
-        parts.append(part)
-    if not parts:
-        return spark.createDataFrame([], "domain string, stratum_rank int, seq long")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def union_sources(spark: SparkSession, data_dir: str, spec: M.MixSpec | None = None) -> DataFrame:
     """Bag union of every source the mix specification names; a source whose
     table does not exist contributes no rows."""
