@@ -71,3 +71,13 @@ def test_late_file_is_admitted(spark):
         land(spark, f"{folder}/in", part, [(event, at, at, "math", None, 100 + event, "z" * 5, None)])
     run(spark, f"{folder}/in", paths)
     assert sorted(r["doc_id"] for r in A.admitted_rows(spark, paths).collect()) == [101, 102, 103]
+
+
+def test_lag_with_hashed_keys(spark):
+    t0 = dt.datetime(2026, 1, 1)
+    at = [t0 + dt.timedelta(hours=h) for h in range(6)]
+    keys = [-2**63, -5, 2**62, 2**62 + 1, 2**63 - 2]
+    arrived = [at[0], at[3], at[1], at[2], at[5]]  # the second comes after the third and fourth
+    data = [(i, a, t0, "math", None, k, "x", None) for i, (k, a) in enumerate(zip(keys, arrived))]
+    lag = A.arrival_lag(spark.createDataFrame([*data, data[2]], SCHEMA)).collect()
+    assert [tuple(r) for r in lag] == [("math", 5, 1, 1, 5 * 3600)]

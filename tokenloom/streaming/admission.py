@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +24,8 @@ from pyspark.sql.window import Window
 
 from tokenloom.functions import text as T
 from tokenloom.operators.mix import MixSpec, by_domain
+from tokenloom.operators.prefix import running_totals
+from tokenloom.session import checkpoint_root
 from tokenloom.sources.corpora import score_passes
 
 ARRIVAL_SCHEMA = ("event_id long, arrived_at timestamp, produced_at timestamp, source string, "
@@ -66,14 +67,11 @@ def eligible(df: DataFrame, spec: MixSpec) -> DataFrame:
 
 
 def _previous_state(spark: SparkSession, paths: StreamPaths, batch_id: int, spec: MixSpec) -> dict:
+    """Bytes, rows and closed flag per domain, as the batch before left them."""
     state = {d.domain: (0, 0, False) for d in spec.domains}
-    try:
-        prior = spark.read.parquet(paths.state).filter(F.col("batch_id") < batch_id)
-    except AnalysisException:
-        return state
-    latest = prior.groupBy("domain").agg(F.max_by(F.struct("bytes", "rows", "closed"), "batch_id").alias("s")).collect()
-    for r in latest:
-        state[r["domain"]] = (r["s"]["bytes"], r["s"]["rows"], r["s"]["closed"])
+    if batch_id > 0:
+        for r in spark.read.parquet(f"{paths.state}/batch_id={batch_id - 1}").collect():
+            state[r["domain"]] = (r["bytes"], r["rows"], r["closed"])
     return state
 
 
@@ -81,18 +79,16 @@ def admit_batch(batch: DataFrame, batch_id: int, spec: MixSpec, targets: dict, p
     """Admit one micro-batch given the state left by earlier batches."""
     spark = batch.sparkSession
     prev = _previous_state(spark, paths, batch_id, spec)
-    # A micro-batch is bounded by the trigger (files per trigger), so a
-    # per-domain window over it is bounded too.
-    order = Window.partitionBy("domain").orderBy("arrived_at", "event_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ordered = batch.withColumn("_c", F.sum("n_bytes").over(order))
     base = by_domain({k: v[0] for k, v in prev.items()}, default=0)
     closed_before = by_domain({k: v[2] for k, v in prev.items()}, default=False)
+    checkpoint_root(spark)
+    # Stored first, so that the stream's own state is updated once a batch.
+    arrived = batch.filter(~closed_before).checkpoint(eager=True)
+    ordered = running_totals(arrived, ["domain"], "arrived_at", "n_bytes", cum_col="_c", tie_cols=["event_id"])
     cum = (base + F.col("_c")).cast("long")
     target = by_domain(targets)
     scored = ordered.select("domain", "doc_id", "event_id", "n_bytes", cum.alias("cum_bytes"),
-                            (~closed_before & (cum <= target)).alias("_in"), (cum > target).alias("_over"))
-    scored = scored.checkpoint(eager=True)
+                            (cum <= target).alias("_in"), (cum > target).alias("_over"))
     admitted = scored.filter("_in").drop("_in", "_over").withColumn("batch_id", F.lit(batch_id).cast("long"))
     admitted.write.mode("overwrite").parquet(f"{paths.admitted}/batch_id={batch_id}")
     summary = {r["domain"]: r for r in scored.groupBy("domain").agg(
@@ -137,24 +133,21 @@ def domain_totals(spark: SparkSession, paths: StreamPaths, spec: MixSpec, total_
         F.coalesce("s.closed", F.lit(False)).alias("closed"))
 
 
-def arrival_lag(arrivals: DataFrame, rows_per_bucket: int = 1 << 16) -> DataFrame:
+def arrival_lag(arrivals: DataFrame) -> DataFrame:
     """Per source: distinct events, redeliveries, events that arrive after a
     later-produced document of the same source, and the largest lag.
 
     An event is out of order when some event with a larger ``doc_id`` arrived
     strictly earlier: the minimum arrival time over larger doc ids is found
-    with a two-level suffix minimum (per doc-id bucket, then within bucket),
+    with a two-level suffix minimum (per range of doc ids, then within it),
     so no source is handled by a single task.
     """
-    events = arrivals.dropDuplicates(["event_id"])
+    checkpoint_root(arrivals.sparkSession)
+    events = arrivals.select("event_id", "source", "doc_id", "arrived_at", "produced_at").dropDuplicates(["event_id"])
     per_source = arrivals.groupBy("source").agg(F.count(F.lit(1)).alias("_rows"))
-    stats = events.groupBy("source").agg(
-        F.min("doc_id").alias("_lo"),
-        F.greatest(F.lit(1), F.ceil((F.max("doc_id") - F.min("doc_id") + 1)
-                                    / F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / rows_per_bucket)))).cast("long").alias("_w"))
-    # One row per source value.
-    keyed = events.join(F.broadcast(stats), "source").withColumn(
-        "_b", F.floor((F.col("doc_id") - F.col("_lo")) / F.col("_w")).cast("long"))
+    # Borders are sampled anew each time the plan runs; a checkpoint fixes them.
+    keyed = (events.repartitionByRange("source", "doc_id").withColumn("_b", F.spark_partition_id())
+             .checkpoint(eager=True))
     bmin = keyed.groupBy("source", "_b").agg(F.min("arrived_at").alias("_bmin"))
     later_buckets = Window.partitionBy("source").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     suffix = bmin.select("source", "_b", F.min("_bmin").over(later_buckets).alias("_after"))
