@@ -49,3 +49,11 @@ def test_mined_rules_judge_what_no_stated_rule_covers(spark):
     got = {r.url: r.verdict for r in judge_urls(df, RULES).collect()}
     assert (got["http://z.com/bad/"], got["http://z.com/good/"]) == ("block", "allow")
     assert judge_urls(df.limit(0), RULES).collect() == []
+
+
+def test_uncovered_addresses_weigh_against_wide_rules(spark):
+    # All covered .net addresses are blocked, but most of .net isn't covered.
+    urls = ["http://x.net/bad/"] * 40 + ["http://y.net/fine/"] * 60 + ["http://z.org/fine/"] * 40
+    got = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), RULES)
+    assert {(r.url, r.verdict) for r in got.collect()} == {
+        ("http://x.net/bad/", "block"), ("http://y.net/fine/", "allow"), ("http://z.org/fine/", "allow")}

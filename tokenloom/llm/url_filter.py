@@ -82,17 +82,19 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], support: float = 0.01, c
     Returns the columns of ``pages`` (other than those named here) with host,
     path, rule (the stated rule that covers the address, or null), verdict and
     confidence.  The verdict is the stated rule's; without one it is ``block``
-    where a rule mined from the covered addresses applies, with the highest
-    confidence of such rules, else ``allow``.  A null address, or one without
-    ``://``, has an empty host and path and is allowed.  Repeated rows are
-    judged alike.
+    where a mined rule applies, with the highest confidence of such rules, else
+    ``allow``.  Rules are mined from all addresses; one that no stated rule
+    covers counts as not blocked, so it weighs against rules that are too wide.
+    A null address, or one without ``://``, has an empty host and path and is
+    allowed.  Repeated rows are judged alike.
     """
     url = F.col("url")
     rule, verdict = stated_rule(url, rules)
     given = pages.drop("host", "path", "rule", "verdict", "confidence", "tokens").select(
         "*", host_of(url).alias("host"), path_of(url).alias("path"), rule.alias("rule"), verdict.alias("verdict"),
         url_tokens(url).alias("tokens"))
-    mined = mine_rules(given.select("url", (F.col("verdict") == "block").alias("blocked")), support, confidence)
+    blocked = F.coalesce(F.col("verdict") == "block", F.lit(False))
+    mined = mine_rules(given.select("url", blocked.alias("blocked")), support, confidence)
     # Each rule is listed under its rarest token; the address must have the others too.
     hits = (given.where("rule is null").select("tokens").distinct().withColumn("key", F.explode("tokens"))
             .join(mined, "key").where(F.size(F.array_except("items", "tokens")) == 0)
