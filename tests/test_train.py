@@ -107,6 +107,17 @@ def test_training_job_reuses_a_finished_model(spark, sf_small, tmp_path, monkeyp
     assert [r["run_id"] for r in back] == [r["run_id"] for r in first]
 
 
+def test_trained_vocabulary_is_the_stored_one(spark, sf_small, tmp_path):
+    from tokenloom.plans import tokenizer
+
+    size, out = TR.N_SPECIAL + 256 + 12, str(tmp_path / "model")
+    rows = tokenizer.trained_vocabulary(spark, sf_small, vocab_size=size, out_dir=out).orderBy("token_id").collect()
+    assert [r["token_id"] for r in rows] == list(range(size))
+    assert [r["kind"] for r in rows] == ["special"] * TR.N_SPECIAL + ["byte"] * 256 + ["merge"] * 12
+    merges = tokenizer.train_bpe(spark, sf_small, vocab_size=size).orderBy("rank").collect()
+    assert [r["token"] for r in rows[-12:]] == [m["token"] for m in merges]
+
+
 def test_fingerprint_follows_content(spark, tmp_path):
     """Other text or other ratios, with as many rows, are other inputs."""
     from tokenloom.plans import tokenizer as Q

@@ -263,6 +263,15 @@ def train_tokenizer_job(spark: SparkSession, data_dir: str, vocab_size: int = 32
     return spark.read.parquet(paths["meta"])
 
 
+def trained_vocabulary(spark: SparkSession, data_dir: str, vocab_size: int = 32768, min_frequency: int = 2,
+                       out_dir: str | None = None) -> DataFrame:
+    """Run ``train_tokenizer_job`` and return the vocabulary it has stored (or
+    reused): token_id, token and kind, one row per token."""
+    out_dir = out_dir or work_dir(spark, "trained-model")
+    run = train_tokenizer_job(spark, data_dir, vocab_size, min_frequency, out_dir).first()
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/run-{run['run_id']}/vocab")
+
+
 # ------------------------------------------------------ encode and decode
 
 def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
