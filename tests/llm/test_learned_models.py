@@ -85,3 +85,15 @@ def test_text_scores(spark):
     unseen = [x for i, x in got.items() if i % 5 == 0 and i < 300]
     assert sum(x.score > x.base_score for x in unseen) > 0.9 * len(unseen)
     assert score_texts(df.limit(2), df.limit(0)).count() == 2
+
+
+def test_word_order_within_a_class_counts(spark):
+    # Made-up words with one ending, so all are of one class; each has one successor.
+    names = [a + b + "ing" for a in "bdfgklmnprst" for b in "aeiou"]
+    r = random.Random(5)
+    starts = [r.randrange(len(names)) for _ in range(400)]
+    rows = [(i, " ".join(names[(s + j) % len(names)] for j in range(30))) for i, s in enumerate(starts)]
+    shuffled = [(1000 + i, " ".join(r.sample(t.split(), 30))) for i, t in rows[:40]]
+    df = spark.createDataFrame(rows + shuffled, "doc_id long, text string")
+    got = {x.doc_id: x.score for x in score_texts(df, df.where("doc_id between 40 and 999")).collect()}
+    assert all(got[i] > got[1000 + i] + 5 for i in range(40))

@@ -7,18 +7,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tokenloom.session import work_dir
+from tokenloom.session import hadoop_delete, work_dir
 
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table under the shared folder and read it back, so that later
-    steps start from files that outlive any executor.  What was shuffled on the
-    way is deleted as soon as the table is written."""
+def _write(df: DataFrame, name: str) -> str:
     spark: SparkSession = df.sparkSession
     path = work_dir(spark, name)
     before = spark.conf.get(_DROP_SHUFFLES)
@@ -27,7 +24,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_DROP_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table under the shared folder and read it back, so that later
+    steps start from files that outlive any executor.  What was shuffled on the
+    way is deleted as soon as the table is written."""
+    return df.sparkSession.read.schema(df.schema).parquet(_write(df, name))
+
+
+def fetched(df: DataFrame, name: str) -> list[Row]:
+    """The rows of a small table.  They are written first, as by ``stored``, and
+    the new folder is deleted once they are here, so repeated steps leave no
+    files behind."""
+    path = _write(df, name)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path).collect()
+    hadoop_delete(df.sparkSession, path)
+    return rows
 
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

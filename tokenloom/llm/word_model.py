@@ -2,30 +2,34 @@
 
 The probability of a word is that of its class, given the words before, times
 that of the word within the class.  Classes are learned: word endings that have
-the same neighbours go together.  Within a class each word has a single weight,
-whose best value is the logarithm of its count, so counts serve as they are.
-Across classes, a softmax adds up the weights of what came before: the last
-word, the classes of the last two (n-gram), and that of the word before the last
-alone (skip).  Words are hashed in these features.
-
-One pass counts words, a second how often each class follows each context.  The
-weights are trained on the second table: in each round the tasks compute the
-gradient of their rows, and the sum moves the weights.
+the same neighbours go together.  Across classes, a softmax adds up the weights
+of what came before: the last word, the classes of the last two (n-gram), and
+that of the word before the last alone (skip).  Words are hashed in these
+features.
+
+Within a class, a tree of two-way choices leads to the word.  Each choice starts
+from the counts on both sides and adds the weights of the last word, the last
+two words and the word before the last, each hashed together with the choice.
+
+One pass counts words, others how often each class follows each context and each
+word follows each two words.  The weights are trained on these tables: in each
+round the tasks compute the gradient of their rows, and the sum moves the weights.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.llm.hashing import U64, mix, slices, span_hashes, text_bytes, word_spans
+from tokenloom.llm.hashing import U64, mix, ranges, slices, span_hashes, text_bytes, word_spans
 from tokenloom.llm.sums import array_total
-from tokenloom.llm.tables import stored
+from tokenloom.llm.tables import fetched, stored
 
 END = U64(0x5851F42D4C957F2D)  # stands for the end of a text
 ENDINGS = 1024  # groups of words by a hash of their last three bytes
@@ -34,6 +38,8 @@ CLASSES = 32
 WORDS = 512  # values of the last word in a context: its class and some bits of its hash
 ROWS = WORDS + CLASSES * CLASSES + CLASSES  # of weights: last word, last two classes, skip
 START = 0  # class before a text's first word
+SLOT_BITS = 16, 22  # least and most, of the number of a weight within classes
+PIECES = 16  # in which the sums of these weights' slopes are made
 
 
 class WordTable:
@@ -187,29 +193,175 @@ def count_contexts(docs: DataFrame, classes: np.ndarray) -> DataFrame:
             .groupBy("context", "kind").agg(F.sum("n").alias("n")))
 
 
-def train(counts: DataFrame, rounds: int = 12, rate: float = 0.3) -> np.ndarray:
-    """Weights of the softmax over classes, by gradient steps over all rows."""
-    weights, speed, power = (np.zeros((ROWS, CLASSES)) for _ in range(3))
+def ascend(slope: Callable[[np.ndarray], np.ndarray], start: np.ndarray, rounds: int = 12, rate: float = 0.3) -> np.ndarray:
+    """Weights after gradient steps from ``start``; ``slope`` gives the gradient."""
+    weights, speed, power = start, np.zeros_like(start), np.zeros_like(start)
     for i in range(1, rounds + 1):
-        def run(batches: Iterator[pa.RecordBatch], weights=weights) -> Iterator[pa.RecordBatch]:
+        now = slope(weights)
+        speed = 0.8 * speed + 0.2 * now
+        power = 0.9 * power + 0.1 * now**2
+        weights = weights + rate * (speed / (1 - 0.8**i)) / (np.sqrt(power / (1 - 0.9**i)) + 5)
+    return weights
+
+
+def train(counts: DataFrame) -> np.ndarray:
+    """Weights of the softmax over classes, by gradient steps over all rows."""
+    def slope(weights: np.ndarray) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = sum((gradient(weights, *(c.to_numpy() for c in b.columns)) for b in batches), np.zeros((ROWS + 1, CLASSES)))
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
-        slope = array_total(counts.mapInArrow(run, "part binary"), (ROWS + 1) * CLASSES).reshape(-1, CLASSES)[:ROWS]
-        speed = 0.8 * speed + 0.2 * slope
-        power = 0.9 * power + 0.1 * slope**2
-        weights = weights + rate * (speed / (1 - 0.8**i)) / (np.sqrt(power / (1 - 0.9**i)) + 5)
-    return weights
+        return array_total(counts.mapInArrow(run, "part binary"), (ROWS + 1) * CLASSES).reshape(-1, CLASSES)[:ROWS]
+
+    return ascend(slope, np.zeros((ROWS, CLASSES)))
+
+
+class WordTree:
+    """For each class a tree of choices with its words as leaves; frequent words
+    are few choices away (Huffman's tree)."""
+
+    def __init__(self, mass: np.ndarray, kinds: np.ndarray):
+        size = len(mass)
+        up, side, self.odds = np.full(2 * size, -1), np.zeros(2 * size, np.int64), np.zeros(2 * size, np.float32)
+        free = size
+        for kind in range(CLASSES):
+            own = np.flatnonzero(kinds == kind)
+            heap = list(zip(mass[own].tolist(), own.tolist()))
+            heapify(heap)
+            while len(heap) > 1:
+                (less, a), (more, b) = heappop(heap), heappop(heap)
+                up[a] = up[b] = free
+                side[b], self.odds[free] = 1, np.log(more / less)
+                heappush(heap, (less + more, free))
+                free += 1
+        leaf = at = np.arange(size)
+        leaves, turns = [], []
+        while len(leaf):
+            inner = up[at] >= 0
+            leaf, at = leaf[inner], at[inner]
+            leaves.append(leaf)
+            turns.append(up[at] * 2 + side[at])
+            at = up[at]
+        leaves = np.concatenate(leaves)
+        self.turns = np.concatenate(turns)[np.argsort(leaves, kind="stable")].astype(np.int32)
+        self.count = np.bincount(leaves, minlength=size)
+        self.first = np.cumsum(self.count) - self.count
+
+    def choices(self, weights: np.ndarray, last: np.ndarray, before: np.ndarray, leaf: np.ndarray) -> tuple:
+        """All choices on the way to each leaf: the row they belong to, whether
+        they go to the second side, the log odds of that, and their weights' numbers."""
+        count = self.count[leaf]
+        row = np.repeat(np.arange(len(leaf)), count)
+        turns = self.turns[ranges(self.first[leaf], count)]
+        node = turns >> 1
+        salt = node.astype(U64) * U64(0x9E3779B97F4A7C15)
+        last, before = last.view(np.uint32).astype(U64), before.view(np.uint32).astype(U64)
+        shift = U64(65 - len(weights).bit_length())
+        seen = mix(last, 1), mix(last << U64(32) | before, 2), mix(before, 3)
+        slots = [(((x[row] ^ salt) * U64(0xD6E8FEB86659FD93)) >> shift).astype(np.int64) for x in seen]
+        return row, turns & 1, self.odds[node] + sum(weights[x] for x in slots), slots
+
+    def log_chance(self, weights: np.ndarray, last: np.ndarray, before: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+        """Log probability of each leaf within its class, after two words."""
+        row, side, odds, _ = self.choices(weights, last, before, leaf)
+        return -np.bincount(row, np.logaddexp(0, np.where(side, -odds, odds)), len(leaf))
+
+
+def words_before(words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """Short hashes of the last word before each token and of the one before
+    that; 0 where the text has none."""
+    back = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
+    short = (words >> U64(32)).astype(np.uint32).view(np.int32)
+    return [np.where(back >= i, np.roll(short, i), np.int32(0)) for i in (1, 2)]
+
+
+def leaves_of(number: np.ndarray, kinds: np.ndarray, size: int) -> np.ndarray:
+    """The leaf of each token: its number in the table of ``size`` words, or that
+    of all other words of its class."""
+    return np.where(number == size, size + kinds, number).astype(np.int32)
+
+
+def count_phrases(docs: DataFrame, classes: np.ndarray, table: WordTable) -> DataFrame:
+    """How often each leaf follows each two words: last, before, leaf, n."""
+    shared = docs.sparkSession.sparkContext.broadcast((classes, table))
+
+    def rows(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in merge_counts(held)[1:]], ["last", "before", "leaf", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, table = shared.value
+        held: list[tuple[np.ndarray, ...]] = []
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, groups, first = tokens(part.column("text"))
+                last, before = words_before(words, first)
+                leaf = leaves_of(table.find(words), classes[groups], len(table.words) - 1)
+                pair = last.view(np.uint32).astype(U64) << U64(32) | before.view(np.uint32).astype(U64)
+                held.append((mix(mix(pair) + leaf.astype(U64)), last, before, leaf, np.ones(len(words), np.int64)))
+                if sum(len(x[0]) for x in held) > 2_000_000:
+                    yield rows(held)
+                    held = []
+        if held:
+            yield rows(held)
+
+    return (docs.select("text").mapInArrow(run, "last int, before int, leaf int, n long")
+            .groupBy("last", "before", "leaf").agg(F.sum("n").alias("n")))
+
+
+def train_words(counts: DataFrame, tree: WordTree) -> np.ndarray:
+    """Weights of the choices within classes, by gradient steps over all rows.
+    Their number, a power of two, follows that of the rows."""
+    rows = counts.count()
+    size = 1 << min(max((4 * rows).bit_length(), SLOT_BITS[0]), SLOT_BITS[1])
+    counts = counts.coalesce(rows // (1 << 20) + 1)  # each task sends all slopes, so it should have many rows
+    context = counts.sparkSession.sparkContext
+    way = context.broadcast(tree)
+
+    def pieces(total: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["piece", "part"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[piece] = total.get(piece, 0) + np.frombuffer(part.as_buffer(), np.float32)
+        yield pieces(total)
+
+    def slope(weights: np.ndarray) -> np.ndarray:
+        shared = context.broadcast(weights)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size, np.float32)
+            for batch in batches:
+                last, before, leaf, n = (c.to_numpy() for c in batch.columns)
+                row, side, odds, slots = way.value.choices(shared.value, last, before, leaf)
+                error = (n[row] * (side - 1 / (1 + np.exp(-odds)))).astype(np.float32)
+                for x in slots:
+                    np.add.at(total, x, error)
+            yield pieces(dict(enumerate(np.split(total, PIECES))))
+
+        sums = fetched(counts.mapInArrow(run, "piece int, part binary").repartition(PIECES, "piece")
+                       .mapInArrow(add, "piece int, part binary"), "word-slopes")
+        out = np.zeros((PIECES, size // PIECES), np.float32)
+        for row in sums:
+            out[row.piece] = np.frombuffer(row.part, np.float32)
+        shared.destroy(blocking=True)
+        return out.ravel()
+
+    return ascend(slope, np.zeros(size, np.float32))
 
 
 @dataclass
 class WordModel:
-    """Weights over classes, the most frequent words with their counts, and sums
-    over all words."""
+    """Weights over classes and within them, the most frequent words with their
+    counts, and sums over all words."""
 
     weights: np.ndarray
     classes: np.ndarray
-    mass: np.ndarray  # of each class: its tokens, and a half for each word and one for all others
+    tree: WordTree
+    choices: np.ndarray  # weights within classes
+    rest: np.ndarray  # of each class, for words not in the table: tokens, and a half for each word and one for all unknown
     table: WordTable
     counts: np.ndarray  # of the table's words, and 0 for others
     total: int
@@ -218,7 +370,8 @@ class WordModel:
 
 def learn_model(docs: DataFrame, most: int = 1 << 18) -> tuple[WordModel, DataFrame]:
     """The model, and the counts of all words (word, n).  ``most`` words have
-    their counts at hand in every task; those of others are joined."""
+    their counts at hand in every task and a leaf of their own; the counts of others
+    are joined, and those of a class share a leaf."""
     found = stored(count_words(docs), "word-parts")
     sides = array_total(found.where("part is not null").select("part"), ENDINGS * SIDES, np.float32)
     classes = learn_classes(sides.reshape(ENDINGS, SIDES).astype(np.float64))
@@ -228,9 +381,14 @@ def learn_model(docs: DataFrame, most: int = 1 << 18) -> tuple[WordModel, DataFr
     for row in words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         mass[classes[row.ending]] += row.n + 0.5 * row.words
         total, distinct = total + row.n, distinct + row.words
-    top = words.orderBy(F.desc("n"), "word").limit(most).select("word", "n").toArrow()
+    top = words.orderBy(F.desc("n"), "word").limit(most).select("word", "n", "ending").toArrow()
     weights = train(stored(count_contexts(docs, classes), "contexts"))
-    return WordModel(weights, classes, mass, WordTable(top.column("word").to_numpy().view(U64)),
+    table, own = WordTable(top.column("word").to_numpy().view(U64)), top.column("n").to_numpy() + 0.5
+    kinds = classes[top.column("ending").to_numpy()]
+    rest = mass - np.bincount(kinds, own, CLASSES)
+    tree = WordTree(np.append(own, rest), np.append(kinds, np.arange(CLASSES)))
+    choices = train_words(stored(count_phrases(docs, classes, table), "phrases"), tree)
+    return WordModel(weights, classes, tree, choices, rest, table,
                      np.append(top.column("n").to_numpy(), 0), total, distinct), words.select("word", "n")
 
 
@@ -249,7 +407,7 @@ def score_texts(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        log_mass, log_count = np.log10(known.mass), np.log10(known.counts + 0.5)
+        log_rest, log_count = np.log10(known.rest), np.log10(known.counts + 0.5)
         log_count[-1] = 0  # the counts of other words come later
         weights = known.weights.astype(np.float32)
         for batch in batches:
@@ -257,12 +415,14 @@ def score_texts(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
                 words, groups, first = tokens(part.column("text"))
                 kinds, number = known.classes[groups], known.table.find(words)
                 before, after = contexts(words, kinds, first), np.empty(len(words))
+                pair, leaf = words_before(words, first), leaves_of(number, kinds, len(known.counts) - 1)
                 for i in range(0, len(words), 8192):
                     at = slice(i, i + 8192)
                     after[at] = log_odds(weights, before[at])[np.arange(len(kinds[at])), kinds[at]]
+                    after[at] += known.tree.log_chance(known.choices, pair[0][at], pair[1][at], leaf[at])
                 missing = number == len(known.counts) - 1
                 base = log_count[number]
-                score = base + after / np.log(10) - log_mass[kinds]
+                score = after / np.log(10) - np.where(missing, log_rest[kinds], 0)
                 bounds = np.concatenate(([0], np.cumsum(missing)))[first].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.random.default_rng().integers(0, 2**63, part.num_rows)),
