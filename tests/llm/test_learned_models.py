@@ -66,6 +66,16 @@ def test_quality_of_unseen_texts(spark):
     assert {x.score for x in score_quality(docs, learn_quality(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_quality_learns_from_labels_of_given_texts(spark):
+    # Made-up texts for one label in a hundred.
+    r = random.Random(6)
+    make = lambda good: sentence(r, "aa", 60) if good else " ".join(w.upper() + "!!" for w in sentence(r, "aa", 60).split())
+    docs = spark.createDataFrame([(i, make(i % 2)) for i in range(200)], "doc_id long, text string")
+    labels = spark.range(20000).selectExpr("id AS doc_id", "int(id % 2) AS quality")
+    scored = score_quality(docs, learn_quality(docs, labels, most=200)).collect()
+    assert all((x.score >= 0.5) == x.doc_id % 2 for x in scored)
+
+
 def test_text_scores(spark):
     r = random.Random(4)
     rows = [(i, sentence(r, list(SYLLABLES)[i % 3], 30)) for i in range(300)] + [(900, None), (901, "Unseen unseen")]

@@ -86,10 +86,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = 6000) -> Quali
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id,
     quality) marks with 0 or 1; other labels are left out.
 
-    Uses the ``most`` labels with the smallest hash of doc_id, so that one task
-    can train.  Without labelled texts every score is 0.5.
+    Uses the ``most`` labels of these texts with the smallest hash of doc_id, so
+    that one task can train.  Without labelled texts every score is 0.5.
     """
-    chosen = (labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int"), F.xxhash64("doc_id").alias("at"))
+    chosen = (labels.where("quality in (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.col("quality").cast("int"), F.xxhash64("doc_id").alias("at"))
               .orderBy("at", "doc_id").limit(most))
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .repartition(1).sortWithinPartitions("at", "text").select("text", "quality"))
