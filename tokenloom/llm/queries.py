@@ -16,8 +16,10 @@ from tokenloom.llm.decontaminate import find_items
 from tokenloom.llm.jaccard_join import join_similar
 from tokenloom.llm.language_id import identify, learn_languages
 from tokenloom.llm.neighbours import search
+from tokenloom.llm.personal_data import KINDS, examples, find_personal_data, learn_spans
 from tokenloom.llm.quality import learn_quality, score_quality
 from tokenloom.llm.shards import assign_shards
+from tokenloom.llm.token_alignment import weigh_links
 from tokenloom.llm.url_filter import judge_urls
 from tokenloom.llm.warc import read_pages, write_archives
 from tokenloom.llm.word_model import score_texts
@@ -114,3 +116,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_quality(docs, learn_quality(docs, labels))
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data each document has of each kind, and where."""
+    docs = find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"), learn_spans(examples(spark)))
+
+    def listed(spans: Column) -> Column:
+        rank = F.create_map(*[F.lit(x) for i, kind in enumerate(KINDS) for x in (kind, i)])
+        ordered = F.array_sort(F.transform(spans, lambda s: F.struct(rank[s["kind"]].alias("rank"), s["start"], s["end"], s["kind"])))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(stated, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    stated = F.filter("spans", lambda s: s["stated"])
+    return docs.select("doc_id", *map(count, KINDS), F.sha2(listed(stated), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers share the text of each document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return weigh_links(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file(), pieces)
