@@ -18,7 +18,7 @@ def paths():
 def texts():
     r = random.Random(8)
     words = "the and alignment tokens überall naïve 漢字 🙂 1234 isn't <|endoftext|> </s> x▁y \t \n\n é".split(" ")
-    odd = [None, "", " ", "a", "\x00", "▁", "<|endoftext|>", "z" * 5000, "the the", "the the"]
+    odd = [None, "", " ", "a", "\x00", "▁", "<|endoftext|>", "z" * 5000, " " * 5000, "the the", "the the"]
     return odd + [" ".join(r.choice(words) for _ in range(r.randrange(1, 40))) for _ in range(60)]
 
 

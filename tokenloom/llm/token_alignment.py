@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -22,12 +23,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.llm.byte_pairs import BytePairs
+from tokenloom.llm.byte_pairs import PIECES, BytePairs
 from tokenloom.llm.hashing import ranges, slices
 from tokenloom.llm.tables import runs as grouped
 from tokenloom.llm.tables import stored
@@ -37,6 +39,8 @@ PARTS = 512
 #: Links, and documents, of a run.
 RUN_LINKS, RUN_DOCS = 4 << 20, 1 << 16
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+#: tiktoken fails on far longer runs of white space than this.
+LONG_SPACE = re.compile(r"\s{1000}")
 
 
 class Aligner:
@@ -44,6 +48,11 @@ class Aligner:
 
     def __init__(self, description: str, pieces: bytes):
         self.a = BytePairs(description)
+        made = [token for _, token in self.a.merges.values()]
+        # Where ids rise with the merges' ranks, tiktoken gives the same ids sooner.
+        self.fast = tiktoken.Encoding("", pat_str=PIECES.pattern, special_tokens={}, mergeable_ranks={
+            self.a.bytes[s:s + n].tobytes(): i for i, (s, n) in enumerate(zip(self.a.starts.tolist(), self.a.lengths.tolist())) if n
+        }) if made == sorted(set(made)) else None
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.size = self.b.get_piece_size()
         strings = [self._string(i) for i in range(self.size)]
@@ -59,10 +68,15 @@ class Aligner:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
+    def _ids(self, text: str) -> np.ndarray:
+        if self.fast is None or LONG_SPACE.search(text):
+            return self.a.encode(text)
+        return np.array(self.fast.encode_ordinary(text), np.int64)
+
     def align(self, text: str | None, b: list[int]) -> tuple[list[int], str, np.ndarray]:
         """Sizes (as in COUNTS), groups and linked pairs of one text."""
         given = np.frombuffer(f" {text}".encode(), np.uint8) if text else np.zeros(0, np.uint8)
-        a, b = self.a.encode(f" {text}" if text else ""), np.array(b, np.int64)
+        a, b = self._ids(f" {text}" if text else ""), np.array(b, np.int64)
         ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.lengths[b])
         if not len(given) or not len(b) or not ends_a[-1] == ends_b[-1] == len(given) \
                 or not np.array_equal(self.a.bytes[ranges(self.a.starts[a], self.a.lengths[a])], given) \
