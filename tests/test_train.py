@@ -2,6 +2,8 @@ import random
 
 from tokenloom.functions import byte_alphabet as B
 from tokenloom.operators import train as TR
+from tokenloom.operators.merge_log import SCHEMA
+from tokenloom.operators.word_slice import WordSlice
 
 
 def naive_bpe(words, vocab_size, min_frequency=2):
@@ -72,6 +74,49 @@ def test_batched_equals_sequential(spark):
         assert got == want, trial
 
 
+def random_words(seed, n=200, alphabet="abcdeĠ"):
+    rng = random.Random(seed)
+    words = {}
+    for _ in range(n):
+        w = "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 12)))
+        words[w] = words.get(w, 0) + rng.randint(1, 9)
+    return sorted(words.items())
+
+
+def test_slices_of_any_size_equal_sequential(spark):
+    """Slices that hold a few words, most words and all words."""
+    for seed, size in enumerate((15, 80, 150, 10_000)):
+        words = random_words(seed)
+        assert spark_bpe(spark, words, 10_000, slice_words=size) == naive_bpe(words, 10_000), size
+
+
+def test_slice_knows_when_others_may_come_first():
+    part = WordSlice([([1, 2, 3], 5), ([1, 2], 4)], unseen=5)
+    assert part.best() == (1, 2, 9)
+    part.merge(1, 2, 9, reused=False)
+    assert part.words == [[9, 3], [9]] and part.best() is None
+    part = WordSlice([([1, 2, 3], 5), ([1, 2], 4), ([6, 7], 8)], unseen=1)
+    part.merge(1, 2, 9, reused=True)  # 9 may also stand before 3 elsewhere
+    assert part.best() == (6, 7, 8)
+    part.merge(6, 7, 10, reused=False)
+    assert part.best() is None
+
+
+def test_broken_off_training_goes_on(spark, tmp_path):
+    words = random_words(11)
+    want, log = naive_bpe(words, 10_000), str(tmp_path / "log")
+    for most, done in ((30, 30), (1, 31)):
+        assert len(spark_bpe(spark, words, 10_000, slice_words=60, log=log, most_merges=most)) == done
+    # An entry of which only a part was written does not count.
+    rows = [(31, 7, 8, 900, "no", 3, 2, 5)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{log}/entry=31")
+    df = spark.createDataFrame(words, "word string, freq long")
+    res = TR.train_bpe(spark, df, 10_000, slice_words=60, log=log)
+    assert [m[1:] for m in res.merges] == want and res.complete
+    assert res.runs == [1] * 30 + [2] + [3] * (len(want) - 31)
+    assert [m[1:] for m in TR.train_bpe(spark, df, 10_000, log=log).merges] == want
+
+
 def test_choose_batch_rules():
     tokens = TR.base_vocabulary()
     ids = {t: i for i, t in enumerate(tokens)}

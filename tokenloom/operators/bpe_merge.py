@@ -102,4 +102,35 @@ def arrow_encoder(shipped, units_col: str, keep: list[str], unk_id: int):
     return run
 
 
+def replayer(rules):
+    """``mapInArrow`` function: apply merges (left, right, new), one after the
+    other, to the id lists in column ``s``."""
+
+    def run(batches):
+        ranks: dict[tuple[int, int], list[int]] = {}
+        for rank, (left, right, _) in enumerate(rules.value):
+            ranks.setdefault((left, right), []).append(rank)
+
+        def following(pair, after):
+            """The pair's next rank that has not had its turn."""
+            return next((r for r in ranks.get(pair, ()) if r >= after), len(rules.value))
+
+        for batch in batches:
+            words = []
+            for ids in batch.column("s").to_pylist():
+                turn = 0
+                while (turn := min((following(p, turn) for p in zip(ids, ids[1:])), default=len(rules.value))) < len(rules.value):
+                    left, right, new = rules.value[turn]
+                    out, i = [], 0
+                    while i < len(ids):
+                        both = i + 1 < len(ids) and ids[i] == left and ids[i + 1] == right
+                        out.append(new if both else ids[i])
+                        i += 1 + both
+                    ids, turn = out, turn + 1
+                words.append(ids)
+            yield pa.RecordBatch.from_arrays([batch.column("freq"), pa.array(words, pa.list_(pa.int32()))], ["freq", "s"])
+
+    return run
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -23,12 +23,16 @@ A pair created by a batch merge is never more frequent than the overlapping
 old pair it came from, which ranks after the batch, and it carries a fresh,
 larger id, so it loses ties: nothing the batch creates could have been
 chosen before the batch's own later members.
+
+Once the best pairs stand in few words, a round instead takes just the words that
+hold them, a slice of bounded size, and merges there until a pair outside could come
+first (see ``word_slice``).  The rest of the table isn't touched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +40,9 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions import byte_alphabet as B
 from tokenloom.functions import patterns as P
+from tokenloom.operators import bpe_merge
+from tokenloom.operators.merge_log import Merge, MergeLog
+from tokenloom.operators.word_slice import WordSlice
 from tokenloom.session import hadoop_delete, work_dir
 
 N_SPECIAL = len(P.SPECIAL_TOKENS)
@@ -76,15 +83,16 @@ def word_ids(w: Column | str) -> Column:
     return F.transform(F.split(F.trim(w), "  "), lambda x: x.cast("int"))
 
 
-def count_pairs(words: DataFrame, s_col: str = "s") -> DataFrame:
+def count_pairs(words: DataFrame, s_col: str = "s", *also: Column) -> DataFrame:
     """Frequency-weighted adjacent pair counts inside words (overlapping
-    occurrences count separately; pairs never span words)."""
+    occurrences count separately; pairs never span words), and further
+    aggregates over the occurrences."""
     ids = F.col(s_col)
     n = F.size(ids)
     pairs = F.arrays_zip(F.slice(ids, 1, n - 1).alias("left_id"), F.slice(ids, 2, n - 1).alias("right_id"))
     return (words.filter(n > 1)
             .select("freq", F.inline(pairs))
-            .groupBy("left_id", "right_id").agg(F.sum("freq").cast("long").alias("freq")))
+            .groupBy("left_id", "right_id").agg(F.sum("freq").cast("long").alias("freq"), *also))
 
 
 def top_pairs(pairs: DataFrame, min_frequency: int = 2, k: int = 512) -> DataFrame:
@@ -144,8 +152,10 @@ def apply_batch(words: DataFrame, batch, w_col: str = "w", s_col: str = "s") ->
 @dataclass
 class TrainResult:
     vocab: list[str]
-    merges: list[tuple[int, int, int, int, str, int]]  # rank, left, right, new, token, freq
+    merges: list[Merge]
     rounds: int
+    complete: bool = True                           # False: stopped by ``most_merges``
+    runs: list[int] = field(default_factory=list)   # the run that learned each merge
 
 
 class _RoundTables:
@@ -154,10 +164,14 @@ class _RoundTables:
     Each is a Parquet table in a folder this run creates under the shared
     checkpoint directory; a table is deleted once its successor has been
     written, so a long run holds one or two copies of the word table rather
-    than one per checkpoint."""
+    than one per checkpoint.  Tables are read in a session of their own, whose
+    settings suit the rounds and leave the caller's alone."""
 
     def __init__(self, spark: SparkSession):
-        self.spark = spark
+        self.spark = spark.newSession()
+        # Each round is one small aggregate whose shuffle is sized from the table;
+        # adaptive re-planning would only add latency.
+        self.spark.conf.set("spark.sql.adaptive.enabled", "false")
         self.root = work_dir(spark, "bpe-rounds")
         self.live: list[str] = []
 
@@ -174,70 +188,121 @@ class _RoundTables:
         hadoop_delete(self.spark, self.root)
 
 
+def replay(words: DataFrame, merges: Sequence[Merge]) -> DataFrame:
+    """Apply learned merges, in order, to the columns ``w`` and ``s``."""
+    rules = words.sparkSession.sparkContext.broadcast([m[1:4] for m in merges])  # as large as the vocabulary
+    done = words.select("freq", "s").mapInArrow(bpe_merge.replayer(rules), "freq long, s array<int>")
+    spaced = F.array_join(F.transform("s", lambda i: F.concat(F.lit(" "), i.cast("string"), F.lit(" "))), "")
+    return done.select("freq", spaced.alias("w"), "s")
+
+
 def train_bpe(spark: SparkSession, pretoken_counts: DataFrame, vocab_size: int = 32768,
-              min_frequency: int = 2, candidates: int = 512, checkpoint_every: int = 16,
-              max_batch: int | None = 256, rows_per_partition: int = 200_000) -> TrainResult:
+              min_frequency: int = 2, candidates: int = 2048, checkpoint_every: int = 16,
+              max_batch: int | None = 256, rows_per_partition: int = 200_000, slice_words: int = 20_000,
+              log: str | None = None, most_merges: int | None = None) -> TrainResult:
     """Learn merges until the vocabulary has ``vocab_size`` tokens or the
     best pair count falls below ``min_frequency``.
 
     The word table stays distributed; per round only the top ``candidates``
-    pairs reach the driver.  Words down to one symbol are dropped, the table
-    is kept in memory between rounds and written to the shared checkpoint
-    folder every ``checkpoint_every`` rounds to cut the lineage (only the
-    latest written table is kept).
+    pairs and at most ``slice_words`` words reach the driver.  Words down to one
+    symbol are dropped, the table is kept in memory between rounds and written to
+    the shared checkpoint folder every ``checkpoint_every`` rounds to cut the
+    lineage (only the latest written table is kept).
+
+    ``log`` names a folder that keeps the merges of each round as they are learned.
+    Training with the same words and settings then goes on after the last of them.
+    ``most_merges`` ends this run after so many new merges, for a later one to go on.
     """
+    progress = MergeLog(spark, log) if log else None
     tables = _RoundTables(spark)
     try:
         words = word_table(pretoken_counts).select("freq", "w", "s").filter(F.size("s") > 1)
         words = tables.write(words, "words")
+        if progress and progress.merges:
+            words = tables.write(replay(words, progress.merges).filter(F.size("s") > 1), "taken-over")
         # Partitions in proportion to the word table: every round is a small
         # aggregate, so per-task overhead, not data, dominates small tables.
-        n_words = words.count()
-        parts = max(1, -(-n_words // rows_per_partition))
+        parts = max(1, -(-words.count() // rows_per_partition))
+        tables.spark.conf.set("spark.sql.shuffle.partitions", str(parts))
         words = tables.write(words.repartition(parts), "round-0")
-        # Each round is one small aggregate whose shuffle is sized here from
-        # the table; adaptive re-planning would only add per-round latency.
-        settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.enabled": "false"}
-        saved = {k: spark.conf.get(k, None) for k in settings}
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        try:
-            return _train_loop(tables, words, vocab_size, min_frequency, candidates, checkpoint_every, max_batch)
-        finally:
-            for k, v in saved.items():
-                if v is None:
-                    spark.conf.unset(k)
-                else:
-                    spark.conf.set(k, v)
+        return _train_loop(tables, words, vocab_size, min_frequency, candidates, checkpoint_every, max_batch,
+                           slice_words, progress, most_merges)
     finally:
         tables.close()
 
 
-def _train_loop(tables, words, vocab_size, min_frequency, candidates, checkpoint_every, max_batch):
+def _choose_slice(ranked: Sequence, truncated: bool, min_frequency: int, slice_words: int) -> tuple[list, int]:
+    """The best pairs whose words are at most ``slice_words``, and the highest count
+    that any other pair may have."""
+    total, n = 0, 0
+    while n < len(ranked) and total + ranked[n]["words"] <= slice_words:
+        total += ranked[n]["words"]
+        n += 1
+    if n < len(ranked):
+        others = ranked[n]["freq"]
+    else:
+        others = ranked[-1]["freq"] if truncated else min_frequency - 1
+    return [r for r in ranked[:n] if r["freq"] > others], others
+
+
+def _holds(pairs: Sequence) -> Column:
+    """Whether a word has any of the pairs."""
+    codes = ",".join(f"{(r['left_id'] << 32) + r['right_id']}L" for r in pairs)
+    return F.expr("exists(zip_with(slice(s, 1, size(s) - 1), slice(s, 2, size(s) - 1), "
+                  f"(a, b) -> shiftleft(cast(a as long), 32) + b), p -> p in ({codes}))")
+
+
+def _train_loop(tables, words, vocab_size, min_frequency, candidates, checkpoint_every, max_batch, slice_words,
+                progress, most_merges):
     tokens = base_vocabulary()
     token_ids = {t: i for i, t in enumerate(tokens)}
-    merges: list[tuple[int, int, int, int, str, int]] = []
+    merges: list[Merge] = []
     rounds = 0
+
+    def learn(batch) -> None:
+        for left, right, new_id, token, freq in batch:
+            merges.append((len(merges), left, right, new_id, token, freq))
+            if new_id == len(tokens):
+                tokens.append(token)
+                token_ids[token] = new_id
+
+    if progress:
+        learn([m[1:] for m in progress.merges])
+    last = None if most_merges is None else len(merges) + most_merges
     # Cached tables of earlier rounds.  One is released only after the table
     # derived from it has been computed, so no round recomputes (and no plan
     # stacks) more than one batch of merges.
     held: list[DataFrame] = []
-    while len(tokens) < vocab_size:
-        top = top_pairs(count_pairs(words), min_frequency, candidates).collect()
+    while len(tokens) < vocab_size and len(merges) != last:
+        known = len(merges)
+        pairs = count_pairs(words, "s", F.count(F.lit(1)).alias("words"))
+        top = top_pairs(pairs, min_frequency, candidates).collect()
         for old in held[:-1]:
             old.unpersist()
         del held[:-1]
         rounds += 1
+        room = max_batch if last is None else min(max_batch or last, last - known)
         batch = choose_batch([(r["left_id"], r["right_id"], r["freq"]) for r in top], tokens, token_ids,
-                             max_size=max_batch, vocab_size=vocab_size, min_frequency=min_frequency)
+                             max_size=room, vocab_size=vocab_size, min_frequency=min_frequency)
         if not batch:
             break
-        for left, right, new_id, token, freq in batch:
-            merges.append((len(merges), left, right, new_id, token, freq))
-            if new_id == len(tokens):
-                tokens.append(token)
-                token_ids[token] = new_id
-        nxt = apply_batch(words, batch).filter(F.size("s") > 1)
+        chosen, others = _choose_slice(top, len(top) == candidates, min_frequency, slice_words)
+        if len(chosen) > len(batch):
+            mine = _holds(chosen)
+            part = WordSlice([(r["s"], r["freq"]) for r in words.filter(mine).select("s", "freq").collect()], others)
+            while len(tokens) < vocab_size and len(merges) != last and (best := part.best()) and best[2] >= min_frequency:
+                left, right, freq = best
+                token = tokens[left] + tokens[right]
+                new_id = token_ids.get(token, len(tokens))
+                part.merge(left, right, new_id, new_id < len(tokens))
+                learn([(left, right, new_id, token, freq)])
+            rows = [(f, "".join(f" {i} " for i in ids), ids) for ids, f in zip(part.words, part.freq) if len(ids) > 1]
+            nxt = words.filter(~mine).union(tables.spark.createDataFrame(rows, words.schema))
+        else:
+            learn(batch)
+            nxt = apply_batch(words, batch).filter(F.size("s") > 1)
+        if progress:
+            progress.append(merges[known:])
         if rounds % checkpoint_every == 0:
             words = tables.write(nxt, f"round-{rounds}")
             for old in held:
@@ -248,4 +313,4 @@ def _train_loop(tables, words, vocab_size, min_frequency, candidates, checkpoint
             held.append(words)
     for old in held:
         old.unpersist()
-    return TrainResult(tokens, merges, rounds)
+    return TrainResult(tokens, merges, rounds, last is None or len(merges) < last, progress.runs if progress else [1] * len(merges))
