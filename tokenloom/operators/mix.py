@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tokenloom.operators.budget_scan import Extent, measure_within
 from tokenloom.operators.prefix import running_totals
 from tokenloom.session import checkpoint_root
 
@@ -39,11 +40,17 @@ KEY = GROUP + ["seq"]
 NARROW = ["domain", "stratum", "stratum_rank", "seq", "n_bytes"]
 
 
-def narrow_keys(docs: DataFrame) -> DataFrame:
-    """The key and byte columns of ``docs``, checkpointed so that the
-    several budget passes read it once cleaned instead of re-cleaning text."""
+def narrow_keys(docs: DataFrame, enough: Mapping[str, int], strata: Mapping[str, tuple[str, ...]],
+                extents: Mapping[str, Extent] | None) -> DataFrame:
+    """The key and byte columns of ``docs``, stored so that the several budget
+    passes read them once cleaned instead of re-cleaning text.
+
+    With the ``extents`` of the domains' keys, documents are read only until each
+    stratum has more than ``enough`` bytes; no budget rule looks beyond."""
     checkpoint_root(docs.sparkSession)
-    return docs.select(*NARROW).checkpoint(eager=True)
+    if extents is None:
+        return docs.select(*NARROW).checkpoint(eager=True)
+    return measure_within(docs, NARROW, enough, {d: strata.get(d) or (d,) for d in extents}, extents)
 
 
 def attach_text(admitted: DataFrame, docs: DataFrame) -> DataFrame:
@@ -150,25 +157,28 @@ def domain_budgets(mix_spec_df: DataFrame, total_bytes: int) -> DataFrame:
     )
 
 
-def soft_prefix(docs: DataFrame, targets: Mapping[str, int], **kw) -> DataFrame:
+def soft_prefix(docs: DataFrame, targets: Mapping[str, int], extents: Mapping[str, Extent] | None = None,
+                **kw) -> DataFrame:
     """Soft byte limit per (domain, stratum): keeps the row crossing the
     target.  Adds ``cum`` (inclusive) and ``idx``."""
     t = by_domain(targets)
-    rt = running_totals(narrow_keys(docs), GROUP, "seq", "n_bytes",
+    rt = running_totals(narrow_keys(docs, targets, {}, extents), GROUP, "seq", "n_bytes",
                         live=lambda off, first: first | (off < t), **kw)
     return rt.filter((F.col("idx") == 0) | (F.col("cum") - F.col("n_bytes") < t))
 
 
-def hard_cap(docs: DataFrame, targets: Mapping[str, int], **kw) -> DataFrame:
+def hard_cap(docs: DataFrame, targets: Mapping[str, int], extents: Mapping[str, Extent] | None = None,
+             **kw) -> DataFrame:
     """Hard byte limit per (domain, stratum): ``cum <= target``."""
     t = by_domain(targets)
-    rt = running_totals(narrow_keys(docs), GROUP, "seq", "n_bytes",
+    rt = running_totals(narrow_keys(docs, targets, {}, extents), GROUP, "seq", "n_bytes",
                         live=lambda off, first: off <= t, **kw)
     return rt.filter(F.col("cum") <= t)
 
 
-def _quota_then_open(docs: DataFrame, targets: Mapping[str, int],
-                     quotas: Mapping[str, int | None], **kw) -> DataFrame:
+def _quota_then_open(docs: DataFrame, targets: Mapping[str, int], quotas: Mapping[str, int | None],
+                     strata: Mapping[str, tuple[str, ...]] | None = None,
+                     extents: Mapping[str, Extent] | None = None, **kw) -> DataFrame:
     """Per-stratum admission shared by the stratified quota and the mix.
 
     Domains with a quota get a soft prefix per stratum at that quota;
@@ -184,7 +194,8 @@ def _quota_then_open(docs: DataFrame, targets: Mapping[str, int],
     def live(off, first):
         return F.when(has_q, first | (off < q)).otherwise(off <= t)
 
-    rt = running_totals(narrow_keys(docs), GROUP, "seq", "n_bytes", cum_col="stratum_cum",
+    enough = {d: t if quotas.get(d) is None else quotas[d] for d, t in targets.items()}
+    rt = running_totals(narrow_keys(docs, enough, strata or {}, extents), GROUP, "seq", "n_bytes", cum_col="stratum_cum",
                         idx_col="stratum_idx", live=live, **kw)
     kept = rt.filter(
         F.when(has_q, (F.col("stratum_idx") == 0) | (F.col("stratum_cum") - F.col("n_bytes") < q))
@@ -221,7 +232,7 @@ def admit(docs: DataFrame, spec: MixSpec, total_bytes: int, **kw) -> DataFrame:
     targets = spec.targets(total_bytes)
     quotas = {d.domain: (spec.quotas(total_bytes)[d.domain] if d.strata else None)
               for d in spec.domains}
-    opened = _quota_then_open(docs, targets, quotas, **kw)
+    opened = _quota_then_open(docs, targets, quotas, {d.domain: d.strata for d in spec.domains}, **kw)
     t = by_domain(targets)
     return opened.select(
         *opened.columns,

@@ -14,11 +14,13 @@ from tokenloom.functions import patterns as P
 from tokenloom.functions import text as T
 from tokenloom.operators import clean as C
 from tokenloom.operators import mix as M
+from tokenloom.operators.budget_scan import Extent, key_extent
 from tokenloom.operators.prefix import running_totals
 from tokenloom.session import table_path, work_dir
 from tokenloom.sources import corpora as S
 
 BYTES_PER_SOURCE_ROW = 300
+SLOTS_A_RUN = 1 << 14
 SOURCE_KINDS = {"math": "plain", "code": "stratified", "english": "scored"}
 
 
@@ -43,6 +45,17 @@ def total_bytes(spark: SparkSession, data_dir: str, spec: M.MixSpec | None = Non
     return per_row * rows
 
 
+def extents(spark: SparkSession, data_dir: str, spec: M.MixSpec, *domains: str) -> dict[str, Extent]:
+    """The order keys of the domains' source tables (all by default), by which a
+    mix reads no further than its budgets."""
+    found = {}
+    for d in spec.domains:
+        path = table_path(data_dir, d.source_table)
+        if (not domains or d.domain in domains) and S.open_table(spark, path) is not None:
+            found[d.domain] = key_extent(spark, path, "file_id" if d.strata else "doc_id")
+    return {d: e for d, e in found.items() if e is not None}
+
+
 # ---------------------------------------------------------------- scans
 
 def scan_source(spark: SparkSession, data_dir: str, spec: M.MixSpec, domain: str) -> DataFrame | None:
@@ -226,7 +239,7 @@ def soft_byte_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Math corpus prefix up to its target, keeping the row that crosses it."""
     spec = load_spec(spark, data_dir)
     targets = spec.targets(total_bytes(spark, data_dir, spec))
-    out = M.soft_prefix(scan_math_source(spark, data_dir), {"math": targets["math"]})
+    out = M.soft_prefix(scan_math_source(spark, data_dir), {"math": targets["math"]}, extents(spark, data_dir, spec, "math"))
     return out.select("seq", "n_bytes", F.col("cum").alias("cum_bytes"))
 
 
@@ -234,7 +247,8 @@ def hard_byte_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """English prose prefix strictly within its target."""
     spec = load_spec(spark, data_dir)
     targets = spec.targets(total_bytes(spark, data_dir, spec))
-    out = M.hard_cap(scan_web_source(spark, data_dir), {"english": targets["english"]})
+    out = M.hard_cap(scan_web_source(spark, data_dir), {"english": targets["english"]},
+                     extents(spark, data_dir, spec, "english"))
     return out.select("seq", "n_bytes", F.col("cum").alias("cum_bytes"))
 
 
@@ -242,33 +256,43 @@ def stratified_code_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = load_spec(spark, data_dir)
     tb = total_bytes(spark, data_dir, spec)
     out = M.stratified_quota(scan_code_source(spark, data_dir),
-                             {"code": spec.targets(tb)["code"]}, {"code": spec.quotas(tb)["code"]})
+                             {"code": spec.targets(tb)["code"]}, {"code": spec.quotas(tb)["code"]},
+                             strata={"code": spec.get("code").strata}, extents=extents(spark, data_dir, spec, "code"))
     return out.select("stratum", "stratum_rank", "seq", "n_bytes", "stratum_cum")
 
 
-def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def mixed_corpus(spark: SparkSession, data_dir: str, total: int | None = None) -> DataFrame:
     """The mixed training corpus as a lazy plan (see ``build_training_corpus``)."""
     spec = load_spec(spark, data_dir)
-    return M.mix_corpus(union_sources(spark, data_dir, spec), spec, total_bytes(spark, data_dir, spec))
+    total = total_bytes(spark, data_dir, spec) if total is None else total
+    return M.mix_corpus(union_sources(spark, data_dir, spec), spec, total, extents=extents(spark, data_dir, spec))
 
 
 def mixed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the mixed corpus has, with their sizes but no text."""
     spec = load_spec(spark, data_dir)
-    return M.mix_keys(union_sources(spark, data_dir, spec), spec, total_bytes(spark, data_dir, spec))
+    return M.mix_keys(union_sources(spark, data_dir, spec), spec, total_bytes(spark, data_dir, spec),
+                      extents=extents(spark, data_dir, spec))
 
 
 def weighted_interleave(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = load_spec(spark, data_dir)
-    admitted = M.admit(union_sources(spark, data_dir, spec), spec, total_bytes(spark, data_dir, spec))
+    admitted = M.admit(union_sources(spark, data_dir, spec), spec, total_bytes(spark, data_dir, spec),
+                       extents=extents(spark, data_dir, spec))
     return M.weighted_interleave(admitted, spec).select("domain", "seq", "k", "slot")
 
 
-def build_training_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Scan, clean, filter, budget and interleave the three corpora, and
-    write the mixed corpus in slot order as a Parquet table."""
+def build_training_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          total: int | None = None) -> DataFrame:
+    """Scan, clean, filter, budget and interleave the three corpora, and write the
+    mixed corpus as a Parquet table, each run of slots in order in one file.
+
+    ``total`` is the corpus size in bytes, by default in proportion to the sources.
+    Jobs that train or encode take the table that this returns as ``mixed``."""
     out_dir = out_dir or work_dir(spark, "mixed-corpus")
-    mixed_corpus(spark, data_dir).orderBy("slot").write.mode("overwrite").parquet(out_dir)
+    run = F.floor(F.col("slot") / SLOTS_A_RUN)
+    (mixed_corpus(spark, data_dir, total).repartition(run).sortWithinPartitions("slot")
+     .write.mode("overwrite").parquet(out_dir))
     return spark.read.parquet(out_dir)
 
 
