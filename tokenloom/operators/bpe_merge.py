@@ -24,6 +24,7 @@ class Merger:
         self.ranks = {(a, b): r for r, (a, b) in enumerate(merges)}
         self.unk = unk_id
         self.cache: dict[str, list[int]] = {}
+        self.applied: list[int] | None = None  # the ranks applied, where wanted
 
     def encode(self, sym: str) -> list[int]:
         hit = self.cache.get(sym)
@@ -59,6 +60,8 @@ class Merger:
             alive[j] = False
             k = nxt[j]
             nxt[i] = k
+            if self.applied is not None:
+                self.applied.append(ranks[a, b])
             if k >= 0:
                 prv[k] = i
                 r = ranks.get((parts[i], parts[k]))
@@ -102,6 +105,26 @@ def arrow_encoder(shipped, units_col: str, keep: list[str], unk_id: int):
     return run
 
 
+def merge_counter(shipped):
+    """``mapInArrow`` function: words ``sym`` with their ``freq`` to the tokens that
+    merges of each rank save; a null word is one token."""
+
+    def run(batches):
+        tokens, merges = shipped.value
+        merger = Merger(tokens, merges, None)
+        saved = dict.fromkeys([-1], 0)
+        for batch in batches:
+            for sym, freq in zip(batch.column("sym").to_pylist(), batch.column("freq").to_pylist()):
+                saved[-1] += freq * (1 if sym is None else len(sym))
+                merger.applied = []
+                merger.merge(list(sym or ""))
+                for rank in merger.applied:
+                    saved[rank] = saved.get(rank, 0) - freq
+        yield pa.RecordBatch.from_arrays([pa.array(saved, pa.int32()), pa.array(saved.values(), pa.int64())], ["merge_rank", "tokens"])
+
+    return run
+
+
 def replayer(rules):
     """``mapInArrow`` function: apply merges (left, right, new), one after the
     other, to the id lists in column ``s``."""

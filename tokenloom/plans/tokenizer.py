@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tokenloom.functions import byte_alphabet as B
 from tokenloom.functions import patterns as P
@@ -17,7 +18,8 @@ from tokenloom.operators import clean as C
 from tokenloom.operators import encode as E
 from tokenloom.operators import segment as G
 from tokenloom.operators import train as TR
-from tokenloom.plans.corpus import load_spec, mixed_corpus, read, union_sources
+from tokenloom.operators.merge_log import MergeLog
+from tokenloom.plans.corpus import build_training_corpus, load_spec, mixed_corpus, read, union_sources
 from tokenloom.session import table_path, work_dir
 from tokenloom.sources import model_store as MS
 
@@ -162,17 +164,19 @@ def model_meta_record(spark: SparkSession, data_dir: str, run_id: int | None = N
 
 def fit_or_load_model(spark: SparkSession, data_dir: str, fingerprint: str | None = None) -> DataFrame:
     """Reuse decision for a settings fingerprint: the latest complete run
-    with that fingerprint (ties: largest run id), else train."""
+    with that fingerprint (ties: largest run id), else train.  Without a given
+    fingerprint it is that of the latest complete run, or of the latest of all."""
     runs = read(spark, data_dir, "model_runs")
     if fingerprint is None:
-        fingerprint = runs.filter(F.col("status") == "complete").orderBy(F.desc("ended_at"), F.desc("run_id")).first()["fingerprint"]
+        latest = runs.orderBy(F.desc(F.col("status") == "complete"), F.desc("ended_at"), F.desc("run_id")).first()
+        fingerprint = latest and latest["fingerprint"]
     return reuse_decision(runs, fingerprint)
 
 
 def reuse_decision(runs: DataFrame, fingerprint: str) -> DataFrame:
     best = (runs.filter((F.col("fingerprint") == F.lit(fingerprint)) & (F.col("status") == "complete"))
             .agg(F.max_by("run_id", F.struct("ended_at", "run_id")).alias("reuse_run_id")))
-    return best.select(F.lit(fingerprint).alias("fingerprint"), F.col("reuse_run_id").cast("long"),
+    return best.select(F.lit(fingerprint).cast("string").alias("fingerprint"), F.col("reuse_run_id").cast("long"),
                        F.when(F.col("reuse_run_id").isNotNull(), F.lit("reuse")).otherwise(F.lit("train")).alias("action"))
 
 
@@ -198,10 +202,11 @@ def read_tokenizer_json(spark: SparkSession, data_dir: str, out_dir: str | None
     return MS.merges_with_ids(MS.read_tokenizer_json(spark, path))
 
 
-def settings_fingerprint(spark: SparkSession, data_dir: str, vocab_size: int, min_frequency: int) -> str:
+def settings_fingerprint(spark: SparkSession, data_dir: str, vocab_size: int, min_frequency: int,
+                         total: int | None = None) -> str:
     """Digest of the training settings and of the content of every input
     table, whatever the order of its rows; a missing table counts as such."""
-    parts = {"vocab_size": vocab_size, "min_frequency": min_frequency, "pattern": P.PIECE, "digits": P.DIGIT}
+    parts = {"vocab_size": vocab_size, "min_frequency": min_frequency, "pattern": P.PIECE, "digits": P.DIGIT, "total": total}
     for name in ("math_docs", "code_files", "web_docs", "mix_spec"):
         try:
             rows = read(spark, data_dir, name)
@@ -230,15 +235,22 @@ def stored_run(spark: SparkSession, model_dir: str, fingerprint: str) -> DataFra
 
 
 def train_tokenizer_job(spark: SparkSession, data_dir: str, vocab_size: int = 32768, min_frequency: int = 2,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, total: int | None = None,
+                        most_merges: int | None = None) -> DataFrame | None:
     """Mix the corpus, learn the vocabulary, store vocabulary, merges and
     settings, and write the run marker last.  Returns the run record.
 
     Models are stored under ``out_dir`` (by default a new folder under the
     checkpoint directory), one ``run-<id>`` folder per run.  When ``out_dir``
     already holds a complete model whose record carries the same settings
-    fingerprint, that model is reused and nothing is trained."""
-    fingerprint = settings_fingerprint(spark, data_dir, vocab_size, min_frequency)
+    fingerprint, that model is reused and nothing is trained.  Merges are stored
+    there as they are learned (see ``progress_dir``), so a run that breaks off is
+    gone on with by the next one.
+
+    ``total`` is the size of the mixed corpus in bytes, by default in proportion to
+    the sources.  ``most_merges`` ends this run early, after so many new merges; it
+    then stores no model, and None is returned."""
+    fingerprint = settings_fingerprint(spark, data_dir, vocab_size, min_frequency, total)
     if out_dir is not None:
         reused = stored_run(spark, out_dir, fingerprint)
         if reused is not None:
@@ -246,23 +258,62 @@ def train_tokenizer_job(spark: SparkSession, data_dir: str, vocab_size: int = 32
     out_dir = out_dir or work_dir(spark, "trained-model")
     started = datetime.now(timezone.utc)
     run_id = int(started.timestamp() * 1000)
-    res = TR.train_bpe(spark, count_pretokens(spark, data_dir), vocab_size, min_frequency)
-    vocab = spark.createDataFrame(
-        [(i, t, "special" if i < TR.N_SPECIAL else ("byte" if i < TR.N_SPECIAL + 256 else "merge"))
-         for i, t in enumerate(res.vocab)], "token_id int, token string, kind string")
-    merges = spark.createDataFrame(
-        [(m[0], res.vocab[m[1]], res.vocab[m[2]]) for m in res.merges],
-        "merge_rank int, left_token string, right_token string")
-    model = MS.Model(vocab, merges)
+    counts = G.count_pretokens(mixed_corpus(spark, data_dir, total))
+    res = TR.train_bpe(spark, counts, vocab_size, min_frequency, log=progress_dir(out_dir, fingerprint), most_merges=most_merges)
+    if not res.complete:
+        return None
+    model = learned_model(spark, res)
     ended = datetime.now(timezone.utc)
     run = {"run_id": run_id, "vocab_size_target": vocab_size,
            "min_frequency": min_frequency, "started_at": started, "ended_at": ended}
-    meta = model_meta(spark, vocab, run).withColumn("fingerprint", F.lit(fingerprint)) \
+    meta = model_meta(spark, model.vocab, run).withColumn("fingerprint", F.lit(fingerprint)) \
         .withColumn("status", F.lit("complete")).withColumn("rounds", F.lit(res.rounds))
     paths = MS.write_model(model, meta, f"{out_dir.rstrip('/')}/run-{run_id}")
     return spark.read.parquet(paths["meta"])
 
 
+def progress_dir(out_dir: str, fingerprint: str) -> str:
+    """Where training with these settings keeps the merges learned so far."""
+    return f"{out_dir.rstrip('/')}/progress-{fingerprint}"
+
+
+def learned_model(spark: SparkSession, res: TR.TrainResult) -> MS.Model:
+    """The vocabulary and merge tables of a training result."""
+    vocab = spark.createDataFrame(
+        [(i, t, "special" if i < TR.N_SPECIAL else ("byte" if i < TR.N_SPECIAL + 256 else "merge"))
+         for i, t in enumerate(res.vocab)], "token_id int, token string, kind string")
+    merges = spark.createDataFrame(
+        [(m[0], res.vocab[m[1]], res.vocab[m[2]]) for m in res.merges],
+        "merge_rank int, left_token string, right_token string")
+    return MS.Model(vocab, merges)
+
+
+def resume_interrupted_training(spark: SparkSession, data_dir: str, vocab_size: int = 32768, min_frequency: int = 2,
+                                out_dir: str | None = None, most_merges: int = 500) -> DataFrame:
+    """Train in two runs, the first of which breaks off after ``most_merges``; the
+    second goes on from what the first has stored.  Returns the merges of the
+    finished model with the run that learned each."""
+    out_dir = out_dir or work_dir(spark, "resumed-model")
+    train_tokenizer_job(spark, data_dir, vocab_size, min_frequency, out_dir, most_merges=most_merges)
+    run = train_tokenizer_job(spark, data_dir, vocab_size, min_frequency, out_dir).first()
+    log = MergeLog(spark, progress_dir(out_dir, run["fingerprint"]))
+    return spark.createDataFrame([(*m, r) for m, r in zip(log.merges, log.runs)],
+                                 "rank int, left_id int, right_id int, new_id int, token string, freq long, run int")
+
+
+def train_and_verify_tokenizer(spark: SparkSession, data_dir: str, total: int = 1 << 30, vocab_size: int = 32768,
+                               min_frequency: int = 2, out_dir: str | None = None) -> DataFrame:
+    """Train on a mixed corpus of ``total`` bytes, store the model, load it back from
+    its standard single file and verify it on the fixed strings.  The report, one
+    row for each string, is stored next to the model."""
+    out_dir = (out_dir or work_dir(spark, "verified-model")).rstrip("/")
+    run = train_tokenizer_job(spark, data_dir, vocab_size, min_frequency, out_dir, total).first()
+    folder = f"{out_dir}/run-{run['run_id']}"
+    report = verify(MS.read_tokenizer_json(spark, f"{folder}/tokenizer_json"), read(spark, data_dir, "eval_texts"))
+    report.drop("special_ids").write.mode("overwrite").parquet(f"{folder}/verification")
+    return spark.read.parquet(f"{folder}/verification")
+
+
 def trained_vocabulary(spark: SparkSession, data_dir: str, vocab_size: int = 32768, min_frequency: int = 2,
                        out_dir: str | None = None) -> DataFrame:
     """Run ``train_tokenizer_job`` and return the vocabulary it has stored (or
@@ -298,22 +349,23 @@ def split_special_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         "case_id", F.col("seg").cast("int"), F.col("s.text").alias("text"), F.col("s.special_id").cast("int").alias("special_id"))
 
 
-def _encoded_eval(spark, data_dir):
-    codec = E.Codec(stored_model(spark, data_dir))
+def _encoded_eval(spark, data_dir, model=None):
+    codec = E.Codec(model or stored_model(spark, data_dir))
     texts = read(spark, data_dir, "eval_texts")
     enc = codec.encode(texts, "text", ["case_id", "kind", "text"])
     return codec, enc
 
 
-def roundtrip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    codec, enc = _encoded_eval(spark, data_dir)
+def roundtrip_audit(spark: SparkSession, data_dir: str, model: MS.Model | None = None) -> DataFrame:
+    codec, enc = _encoded_eval(spark, data_dir, model)
     ok = codec.decode(F.col("ids")) == F.col("text")
     return enc.groupBy("kind").agg(F.count(F.lit(1)).alias("docs"), F.count_if(ok).alias("passed"),
                                    F.count_if(~ok).alias("failed"))
 
 
-def compression_report(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
-    _, enc = _encoded_eval(spark, data_dir)
+def compression_report(spark: SparkSession, data_dir: str, threshold: float = 5.0,
+                       model: MS.Model | None = None) -> DataFrame:
+    _, enc = _encoded_eval(spark, data_dir, model)
     agg = enc.groupBy("kind").agg(F.sum(F.length("text")).cast("long").alias("chars"),
                                   F.sum("n_tokens").cast("long").alias("tokens"))
     cpt = F.when(F.col("tokens") > 0, F.col("chars") / F.col("tokens")).cast("double")
@@ -336,17 +388,25 @@ def digit_isolation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.select("doc_id", a.alias("ascii_digits"), d.alias("digit_tokens"), m.alias("mixed_tokens"))
 
 
-def verify_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Round trip, digit isolation, reserved ids and compression for every
-    fixed verification string; the report is written as a table."""
-    codec, enc = _encoded_eval(spark, data_dir)
+def verify(model: MS.Model, texts: DataFrame) -> DataFrame:
+    """Ids, round trip, digit isolation, reserved ids and compression of each of
+    ``texts`` (case_id, kind, text) under any model."""
+    codec = E.Codec(model)
+    enc = codec.encode(texts, "text", ["case_id", "kind", "text"])
     a, d, m = _digit_checks(codec)
-    report = enc.select(
-        "case_id", "kind", "n_tokens",
+    return enc.select(
+        "case_id", "kind", "ids", "n_tokens",
         (codec.decode(F.col("ids")) == F.col("text")).alias("roundtrip_ok"),
         ((m == 0) & (d == a)).alias("digits_isolated"),
         F.filter("ids", lambda i: (i >= 0) & (i < len(P.SPECIAL_TOKENS))).alias("special_ids"),
         F.when(F.col("n_tokens") > 0, F.length("text") / F.col("n_tokens")).cast("double").alias("chars_per_token"))
+
+
+def verify_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     model: MS.Model | None = None) -> DataFrame:
+    """Verify a model, by default the one stored with the tables, on every fixed
+    string; the report is written as a table."""
+    report = verify(model or stored_model(spark, data_dir), read(spark, data_dir, "eval_texts")).drop("ids")
     out_dir = out_dir or work_dir(spark, "verify-report")
     report.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
@@ -376,10 +436,13 @@ def token_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("docs", F.lit(0)).cast("long").alias("docs"))
 
 
-def encode_training_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Encode the whole mixed corpus with the stored model and write the ids."""
-    codec = E.Codec(stored_model(spark, data_dir))
-    mixed = mixed_corpus(spark, data_dir)
+def encode_training_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           mixed: DataFrame | None = None, model: MS.Model | None = None) -> DataFrame:
+    """Encode the whole mixed corpus and write the ids.  ``mixed`` is a stored mix,
+    ``model`` any model; by default the corpus is mixed anew and the model is the one
+    stored with the tables."""
+    codec = E.Codec(model or stored_model(spark, data_dir))
+    mixed = mixed if mixed is not None else mixed_corpus(spark, data_dir)
     enc = codec.encode(mixed, "text", ["slot", "domain", "seq"], spread_by=["slot"])
     out_dir = out_dir or work_dir(spark, "encoded-corpus")
     enc.select("slot", "domain", "seq", "ids", "n_tokens").write.mode("overwrite").parquet(out_dir)
@@ -397,11 +460,39 @@ def _compression_by_domain(codec: E.Codec, docs: DataFrame) -> DataFrame:
                       F.when(pos, F.col("bytes") / F.col("tokens")).cast("double").alias("bytes_per_token"))
 
 
-def compression_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Characters, bytes and tokens per domain of the mixed corpus under the
-    stored tokenizer."""
-    codec = E.Codec(stored_model(spark, data_dir))
-    return _compression_by_domain(codec, mixed_corpus(spark, data_dir))
+def compression_by_domain(spark: SparkSession, data_dir: str, mixed: DataFrame | None = None,
+                          model: MS.Model | None = None) -> DataFrame:
+    """Characters, bytes and tokens per domain of the mixed corpus (``mixed`` and
+    ``model`` as for ``encode_training_corpus``)."""
+    codec = E.Codec(model or stored_model(spark, data_dir))
+    return _compression_by_domain(codec, mixed if mixed is not None else mixed_corpus(spark, data_dir))
+
+
+def vocab_size_curve(spark: SparkSession, data_dir: str, mixed: DataFrame | None = None,
+                     model: MS.Model | None = None) -> DataFrame:
+    """Tokens of the mixed corpus at every smaller vocabulary size, one row for each
+    merge (``mixed`` and ``model`` as for ``encode_training_corpus``).
+
+    A shorter merge list stops where the full one would go on, since merges of a
+    token rank after the merge that makes it.  So each distinct pre-token is encoded
+    once, and the merges applied are counted by rank."""
+    model = model or stored_model(spark, data_dir)
+    codec = E.Codec(model)
+    mixed = mixed if mixed is not None else build_training_corpus(spark, data_dir)
+    units = (mixed.select(F.explode(codec.units(F.col("text"))).alias("u")).groupBy("u.sid", "u.sym")
+             .agg(F.count(F.lit(1)).alias("freq")))
+    # Rank -1 stands for the tokens before any merge.
+    applied = codec.count_merges(units).groupBy("merge_rank").agg(F.sum("tokens").alias("tokens"))
+    ranks = model.merges.select("merge_rank").union(spark.createDataFrame([(-1,)], "merge_rank int"))
+    upto = Window.orderBy("merge_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # as many rows as merges
+    chars = mixed.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars"))
+    base = model.vocab.filter(F.col("kind").isin("special", "byte")).agg(F.count(F.lit(1)).alias("base"))
+    curve = ranks.join(applied, "merge_rank", "left").select(
+        "merge_rank", F.sum(F.coalesce("tokens", F.lit(0))).over(upto).cast("long").alias("tokens"))
+    # Both others are single rows.
+    return curve.filter("merge_rank >= 0").join(F.broadcast(chars)).join(F.broadcast(base)).select(
+        "merge_rank", (F.col("base") + F.col("merge_rank") + 1).cast("long").alias("vocab_size"), "tokens",
+        F.when(F.col("tokens") > 0, F.col("chars") / F.col("tokens")).cast("double").alias("chars_per_token"))
 
 
 def held_out_compression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,8 +556,8 @@ LEFT JOIN tok_vocab n ON n.token = m.left_token || m.right_token
 
 FIT_OR_LOAD_MODEL_SQL = """
 WITH f AS (
-  SELECT fingerprint FROM model_runs WHERE status = 'complete'
-  ORDER BY ended_at DESC, run_id DESC LIMIT 1
+  SELECT fingerprint FROM model_runs
+  ORDER BY status = 'complete' DESC, ended_at DESC NULLS LAST, run_id DESC LIMIT 1
 ), best AS (
   SELECT max_by(run_id, (ended_at, run_id)) AS reuse_run_id
   FROM model_runs WHERE status = 'complete' AND fingerprint = (SELECT fingerprint FROM f)
