@@ -18,6 +18,7 @@ from tokenloom.operators.budget_scan import Extent, key_extent
 from tokenloom.operators.prefix import running_totals
 from tokenloom.session import table_path, work_dir
 from tokenloom.sources import corpora as S
+from tokenloom.sources.deliveries import read_deliveries
 
 BYTES_PER_SOURCE_ROW = 300
 SLOTS_A_RUN = 1 << 14
@@ -100,6 +101,15 @@ def union_sources(spark: SparkSession, data_dir: str, spec: M.MixSpec | None = N
     return S.union_sources(spark, [scan_source(spark, data_dir, spec, d.domain) for d in spec.domains])
 
 
+def ingest_source_folders(spark: SparkSession, root: str, spec: M.MixSpec, report_dir: str | None = None) -> DataFrame:
+    """Documents of corpora delivered in folders (see ``sources.deliveries``), cleaned
+    and filtered like the source tables.  The absent folders are written as a table
+    to ``report_dir``."""
+    docs, absent = read_deliveries(spark, root, spec)
+    absent.write.mode("overwrite").parquet(report_dir or work_dir(spark, "absent-folders"))
+    return docs.drop("score")
+
+
 # ------------------------------------------------------------- cleaning
 
 def drop_blank_docs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from tokenloom.session import table_path, work_dir
 from tokenloom.sources import model_store as MS
 
 MODEL_MAX_LENGTH = 131072
+MERGES_SCHEMA = "rank int, left_id int, right_id int, new_id int, token string, freq long"
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> MS.Model:
@@ -107,7 +108,7 @@ def apply_merge_batch(spark: SparkSession, data_dir: str, max_batch: int = 8,
 def train_bpe(spark: SparkSession, data_dir: str, vocab_size: int = 1263, min_frequency: int = 2) -> DataFrame:
     """Merges learned from the mixed training corpus, one row per merge."""
     res = TR.train_bpe(spark, count_pretokens(spark, data_dir), vocab_size, min_frequency)
-    return spark.createDataFrame(res.merges, "rank int, left_id int, right_id int, new_id int, token string, freq long")
+    return spark.createDataFrame(res.merges, MERGES_SCHEMA)
 
 
 # ----------------------------------------------------------------- models
@@ -288,6 +289,17 @@ def learned_model(spark: SparkSession, res: TR.TrainResult) -> MS.Model:
     return MS.Model(vocab, merges)
 
 
+def train_from_counts(spark: SparkSession, counts: DataFrame, vocab_size: int = 32768, min_frequency: int = 2,
+                      out_dir: str | None = None) -> DataFrame:
+    """Learn a model from pre-token counts (word, freq) alone, such as a stream keeps,
+    store vocabulary and merges, and return the merges."""
+    res = TR.train_bpe(spark, counts, vocab_size, min_frequency)
+    model, out_dir = learned_model(spark, res), (out_dir or work_dir(spark, "counted-model")).rstrip("/")
+    model.vocab.write.mode("overwrite").parquet(f"{out_dir}/vocab")
+    model.merges.write.mode("overwrite").parquet(f"{out_dir}/merges")
+    return spark.createDataFrame(res.merges, MERGES_SCHEMA)
+
+
 def resume_interrupted_training(spark: SparkSession, data_dir: str, vocab_size: int = 32768, min_frequency: int = 2,
                                 out_dir: str | None = None, most_merges: int = 500) -> DataFrame:
     """Train in two runs, the first of which breaks off after ``most_merges``; the
@@ -298,7 +310,7 @@ def resume_interrupted_training(spark: SparkSession, data_dir: str, vocab_size:
     run = train_tokenizer_job(spark, data_dir, vocab_size, min_frequency, out_dir).first()
     log = MergeLog(spark, progress_dir(out_dir, run["fingerprint"]))
     return spark.createDataFrame([(*m, r) for m, r in zip(log.merges, log.runs)],
-                                 "rank int, left_id int, right_id int, new_id int, token string, freq long, run int")
+                                 MERGES_SCHEMA + ", run int")
 
 
 def train_and_verify_tokenizer(spark: SparkSession, data_dir: str, total: int = 1 << 30, vocab_size: int = 32768,

@@ -53,6 +53,14 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder, in order; none where it doesn't exist."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(jpath) if fs.exists(jpath) else []
+    return sorted(f.getPath().getName() for f in found if f.isDirectory() and not f.getPath().getName().startswith(("_", ".")))
+
+
 def hadoop_delete(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     jvm = spark.sparkContext._jvm

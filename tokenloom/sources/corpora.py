@@ -2,7 +2,7 @@
 
 Every scan returns ``domain, stratum, stratum_rank, seq, text, score,
 n_bytes`` where ``seq`` is the order key inside a stratum and ``text`` is
-cleaned (see ``tokenloom.functions.text``).  Cheap predicates (score,
+cleaned (see ``tokenloom.functions.text``).  A missing text column counts as empty.  Cheap predicates (score,
 language) are written as plain comparisons so Parquet can skip data.
 """
 
@@ -19,8 +19,14 @@ from tokenloom.functions import text as T
 DOC_COLUMNS = ("domain", "stratum", "stratum_rank", "seq", "text", "score", "n_bytes")
 
 
+def with_defaults(df: DataFrame, **defaults) -> DataFrame:
+    """``df`` with each named column that it lacks, filled with a default."""
+    return df.withColumns({c: F.lit(v) for c, v in defaults.items() if c not in df.columns})
+
+
 def _layout(df: DataFrame, domain: str, stratum, stratum_rank, seq: str, text: str,
             score) -> DataFrame:
+    df = with_defaults(df, **{text: ""})
     raw = F.col(text)
     clean = T.clean_text(raw)
     return (
@@ -47,8 +53,9 @@ def scan_plain_source(df: DataFrame, domain: str, text_col: str = "text",
 def scan_scored_source(df: DataFrame, domain: str, min_score: float = 3.0,
                        text_col: str = "text", order_col: str = "doc_id",
                        score_col: str = "score") -> DataFrame:
-    """A prose corpus kept at ``score >= min_score`` (NaN passes, null fails)."""
-    kept = df.filter(score_passes(F.col(score_col), min_score))
+    """A prose corpus kept at ``score >= min_score`` (NaN passes, null fails); a
+    missing score column counts as 0."""
+    kept = with_defaults(df, **{score_col: 0.0}).filter(score_passes(F.col(score_col), min_score))
     return _layout(kept, domain, F.lit(domain), F.lit(0), order_col, text_col,
                    F.col(score_col))
 

@@ -15,9 +15,10 @@ resumes from the last committed state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
@@ -47,9 +48,9 @@ class StreamPaths:
         return f"{self.out_dir}/domain_state"
 
 
-def eligible(df: DataFrame, spec: MixSpec) -> DataFrame:
-    """Cleaned, filtered arrivals with ``domain`` and ``n_bytes`` (no
-    per-stratum quota)."""
+def eligible(df: DataFrame, spec: MixSpec, *keep: str | Column) -> DataFrame:
+    """Cleaned, filtered arrivals with ``domain`` and ``n_bytes`` (no per-stratum
+    quota), and further columns."""
     domain = by_domain(SOURCE_TO_DOMAIN, col="source")
     ok = T.keep_clean(F.col("text"))
     for d in spec.domains:
@@ -63,7 +64,7 @@ def eligible(df: DataFrame, spec: MixSpec) -> DataFrame:
         ok = ok & (~(domain == F.lit(d.domain)) | rule)
     return df.filter(domain.isNotNull() & ok).select(
         domain.alias("domain"), "doc_id", "event_id", "arrived_at",
-        T.utf8_bytes(T.clean_text(F.col("text"))).alias("n_bytes"))
+        T.utf8_bytes(T.clean_text(F.col("text"))).alias("n_bytes"), *keep)
 
 
 def _previous_state(spark: SparkSession, paths: StreamPaths, batch_id: int, spec: MixSpec) -> dict:
@@ -105,16 +106,29 @@ def admit_batch(batch: DataFrame, batch_id: int, spec: MixSpec, targets: dict, p
         .drop("batch_id").write.mode("overwrite").parquet(f"{paths.state}/batch_id={batch_id}")
 
 
+def read_arrivals(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Arrivals as a stream of Parquet files, each event once however late it is
+    delivered again.  By default all new files are one batch."""
+    reader = spark.readStream.schema(ARRIVAL_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_dir).dropDuplicates(["event_id"])
+
+
+def start(rows: DataFrame, handle: Callable[[DataFrame, int], None], paths: StreamPaths) -> StreamingQuery:
+    """Pass each batch of a stream on with its number, until no files are left; a
+    later start goes on from the checkpoint."""
+    return (rows.writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def start_admission(spark: SparkSession, source_dir: str, spec: MixSpec, total_bytes: int, paths: StreamPaths,
-                    files_per_trigger: int = 1) -> StreamingQuery:
+                    files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the admission stream over Parquet files arriving in
     ``source_dir``; runs until the available files are processed."""
     targets = spec.targets(total_bytes)
-    arrivals = (spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-                .parquet(source_dir).dropDuplicates(["event_id"]))
-    cleaned = eligible(arrivals, spec)
-    return (cleaned.writeStream.foreachBatch(lambda df, bid: admit_batch(df, bid, spec, targets, paths))
-            .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    rows = eligible(read_arrivals(spark, source_dir, files_per_trigger), spec)
+    return start(rows, lambda df, n: admit_batch(df, n, spec, targets, paths), paths)
 
 
 def admitted_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
