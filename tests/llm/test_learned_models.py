@@ -3,10 +3,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tokenloom.llm.language_id import best_paths, identify, learn_languages
 from tokenloom.llm.quality import learn_quality, score_quality
+from tokenloom.llm import word_model as words
 from tokenloom.llm.word_model import score_texts
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "er", "ein"], "cc": ["да", "не", "то", "ли"]}
@@ -27,7 +29,8 @@ def test_languages_of_unseen_texts(spark, languages):
     r = random.Random(2)
     mixed = sentence(r, "aa", 12) + " 12 " + sentence(r, "cc", 9)
     rows = [(i, sentence(r, lang, 5), lang) for i, lang in enumerate(list(SYLLABLES) * 20)]
-    odd = [(100, None, "und"), (101, " 12 !? ", "und"), (102, mixed, "aa"), (103, "ჩემი", None), (104, "× ÷", "und")]
+    odd = [(100, None, "und"), (101, " 12 !? ", "und"), (102, mixed, "aa"), (103, "ჩემი", None), (104, "× ÷", "und"), (105, "١٢٣ १२३", "und"),
+           (106, sentence(r, "bb", 200_000), "bb"), (0, sentence(r, "aa", 5), "aa")]
     df = spark.createDataFrame(rows + odd, "doc_id int, text string, score string")
     got = {x.doc_id: x for x in identify(df, languages).collect()}
     assert all(got[i].lang_pred == lang for i, _, lang in rows + odd if lang)
@@ -97,6 +100,36 @@ def test_text_scores(spark):
     assert score_texts(df.limit(2), df.limit(0)).count() == 2
 
 
+def test_chances_of_all_words_add_up(spark):
+    r = random.Random(7)
+    texts = [sentence(r, lang, 30) for lang in list(SYLLABLES) * 40]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    model, _ = words.learn_model(df, most=100)
+    assert np.abs(model.choices).max() > 0.1
+    leaves = np.arange(100 + words.CLASSES)
+    kinds = np.empty(len(leaves), int)
+    kinds[100:] = np.arange(words.CLASSES)
+    known = {h: k for t in texts for h, k in zip(*(lambda w, g, _: (w.tolist(), model.classes[g].tolist()))(*words.tokens(pa.array([t]))))}
+    kinds[:100] = [known[h] for h in model.table.words[:100].tolist()]
+    for context, last, before in ((0, 0, 0), (37, 11, -5), (16000, 2**30, 77)):
+        chance = words.log_odds(model.weights, np.array([context]))[0, kinds]
+        pair = [np.full(len(leaves), x, np.int32) for x in (last, before)]
+        chance = chance + model.tree.log_chance(model.choices, *pair, leaves)
+        assert abs(np.exp(chance).sum() - 1) < 1e-4
+
+
+def test_scores_of_odd_tables(spark):
+    r = random.Random(8)
+    texts = [sentence(r, "aa", 20) for _ in range(50)]
+    learned = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = [(1, texts[0], 5.0), (1, texts[0], 6.0), (2, sentence(r, "aa", 300_000), 7.0), (None, None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, score double")
+    got = score_texts(df, learned).collect()
+    one, other = (x for x in got if x.doc_id == 1)
+    assert one == other and {x.doc_id: x.n_tokens for x in got} == {1: 21, 2: 300_001, None: 1}
+    assert score_texts(df.limit(0), learned).count() == 0
+
+
 def test_word_order_within_a_class_counts(spark):
     # Made-up words with one ending, so all are of one class; each has one successor.
     names = [a + b + "ing" for a in "bdfgklmnprst" for b in "aeiou"]

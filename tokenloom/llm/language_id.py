@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.llm.hashing import byte_trigrams, slices, text_bytes, word_spans
-from tokenloom.llm.sums import array_total
+from tokenloom.llm.sums import PARTS, array_total, as_parts
 
 BITS = 16
 #: First code point and the script from there on; "" stands for no letters.
@@ -33,6 +33,7 @@ SCRIPTS = [
 _NAMES = ["", "Latin", *sorted({name for _, name in SCRIPTS} - {"", "Latin"})]
 _FIRST = np.array([0, *(start for start, _ in SCRIPTS)])
 _SCRIPT = np.array([0, *(_NAMES.index(name) for _, name in SCRIPTS)], np.uint8)
+_LETTER = np.array([chr(i).isalpha() for i in range(SCRIPTS[-1][0] + 1)])  # digits and signs of a script are none
 _ASCII = np.array([chr(i).isalpha() for i in range(128)] + [False] * 128).astype(np.uint8)
 #: Lower case; ASCII other than letters counts as space.
 _CODES = np.array([ord(chr(i).lower()) if i > 127 or chr(i).isalpha() else 32 for i in range(128)]
@@ -49,7 +50,7 @@ def script_of_bytes(data: np.ndarray) -> np.ndarray:
         code = np.where(b[0] < 0xE0, (b[0] & 0x1F) << 6 | tail[1],
                         np.where(b[0] < 0xF0, (b[0] & 0x0F) << 12 | tail[1] << 6 | tail[2],
                                  (b[0] & 0x07) << 18 | tail[1] << 12 | tail[2] << 6 | tail[3]))
-        out[at] = _SCRIPT[np.searchsorted(_FIRST, code, side="right") - 1]
+        out[at] = _SCRIPT[np.searchsorted(_FIRST, code, side="right") - 1] * _LETTER[np.minimum(code, len(_LETTER) - 1)]
     return out
 
 
@@ -85,9 +86,9 @@ def learn_languages(docs: DataFrame) -> Languages:
                 script = script_of_bytes(data).astype(np.int64)
                 seen = np.concatenate((seen, script[script > 0] + (1 << BITS) + which[script > 0] * width))
                 counts += np.bincount(seen, minlength=n * width).reshape(n, width)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["part"])
+        yield as_parts(counts)
 
-    counts = array_total(docs.mapInArrow(count, "part binary"), n * width).reshape(n, width)
+    counts = array_total(docs.mapInArrow(count, PARTS), n * width).reshape(n, width)
     trigrams, scripts = counts[:, :1 << BITS] + 0.5, counts[:, 1 << BITS:]
     weights = np.log(trigrams / trigrams.sum(axis=1, keepdims=True)).astype(np.float32)
     written = scripts >= 0.01 * np.maximum(scripts.sum(axis=1, keepdims=True), 1)
@@ -174,9 +175,10 @@ def identify(docs: DataFrame, model: Languages, penalty: float = 8.0) -> DataFra
 
     spans lists the stretches of one language, with its first and last word
     (words are cut at white space and counted from 0; those without letters
-    are in no span of their own).  lang_pred is the language of most words and
-    score its share of them.  A null text, one without letters, or a model
-    without languages gives ``und``, 0 and no spans.  Columns of these names are
+    are in no span of their own).  lang_pred is the language of most words (ties:
+    the first by name) and score its share of them.  A null text, one without
+    letters, or a model without languages gives ``und``, 0 and no spans.  Repeated
+    rows are labelled alike, very long texts as a whole.  Columns of these names are
     replaced.  ``penalty`` is what a switch costs, in natural-log units.
     """
     given = docs.drop("lang_pred", "score", "spans")

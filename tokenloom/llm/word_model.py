@@ -11,9 +11,10 @@ Within a class, a tree of two-way choices leads to the word.  Each choice starts
 from the counts on both sides and adds the weights of the last word, the last
 two words and the word before the last, each hashed together with the choice.
 
-One pass counts words, others how often each class follows each context and each
-word follows each two words.  The weights are trained on these tables: in each
-round the tasks compute the gradient of their rows, and the sum moves the weights.
+One pass counts words, another how often each class follows each context.  The
+softmax is trained on that table: in each round the tasks compute the gradient of
+their rows, and the sum moves the weights.  The choices are trained on the texts
+themselves: each task takes many small steps, and their weights are averaged.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.llm.hashing import U64, mix, ranges, slices, span_hashes, text_bytes, word_spans
-from tokenloom.llm.sums import array_total
-from tokenloom.llm.tables import fetched, stored
+from tokenloom.llm.sums import PARTS, array_total, as_parts
+from tokenloom.llm.tables import stored
 
 END = U64(0x5851F42D4C957F2D)  # stands for the end of a text
 ENDINGS = 1024  # groups of words by a hash of their last three bytes
@@ -38,8 +39,10 @@ CLASSES = 32
 WORDS = 512  # values of the last word in a context: its class and some bits of its hash
 ROWS = WORDS + CLASSES * CLASSES + CLASSES  # of weights: last word, last two classes, skip
 START = 0  # class before a text's first word
-SLOT_BITS = 16, 22  # least and most, of the number of a weight within classes
-PIECES = 16  # in which the sums of these weights' slopes are made
+SLOT_BITS = 16, 23  # least and most, of the number of a weight within classes
+FEATURES = 3  # weights that each choice within a class adds up
+PRIOR = np.float32(2)  # how firmly such a weight stays at 0 without evidence
+PART = 1 << 20  # bytes of text at a time; their words take many times that
 
 
 class WordTable:
@@ -106,15 +109,16 @@ def count_words(docs: DataFrame) -> DataFrame:
         held: list[tuple[np.ndarray, ...]] = []
         sides = np.zeros(ENDINGS * SIDES, np.float32)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART):
                 words, groups, _ = tokens(part.column("text"))
                 own, first, counts = np.unique(words, return_index=True, return_counts=True)
                 held.append((own, groups[first], counts))
                 pairs = np.concatenate((groups[1:] * SIDES + groups[:-1] % SIDES, groups[:-1] * SIDES + groups[1:] % SIDES))
                 sides += np.bincount(pairs, minlength=len(sides))
-                if sum(len(x[0]) for x in held) > 2_000_000:
-                    yield rows(*merge_counts(held))
-                    held = []
+                if sum(len(x[0]) for x in held) > 800_000:
+                    held = [merge_counts(held)]
+                    if len(held[0][0]) > 400_000:
+                        yield rows(*held.pop())
         if held:
             yield rows(*merge_counts(held))
         yield rows(np.zeros(1, U64), np.zeros(1, np.int64), np.zeros(1, np.int64), sides.tobytes())
@@ -181,7 +185,7 @@ def count_contexts(docs: DataFrame, classes: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(WORDS * CLASSES * CLASSES, np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART):
                 words, groups, first = tokens(part.column("text"))
                 kinds = classes[groups]
                 counts += np.bincount(contexts(words, kinds, first) * CLASSES + kinds, minlength=len(counts))
@@ -209,9 +213,9 @@ def train(counts: DataFrame) -> np.ndarray:
     def slope(weights: np.ndarray) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = sum((gradient(weights, *(c.to_numpy() for c in b.columns)) for b in batches), np.zeros((ROWS + 1, CLASSES)))
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+            yield as_parts(total)
 
-        return array_total(counts.mapInArrow(run, "part binary"), (ROWS + 1) * CLASSES).reshape(-1, CLASSES)[:ROWS]
+        return array_total(counts.mapInArrow(run, PARTS), (ROWS + 1) * CLASSES).reshape(-1, CLASSES)[:ROWS]
 
     return ascend(slope, np.zeros((ROWS, CLASSES)))
 
@@ -281,75 +285,65 @@ def leaves_of(number: np.ndarray, kinds: np.ndarray, size: int) -> np.ndarray:
     return np.where(number == size, size + kinds, number).astype(np.int32)
 
 
-def count_phrases(docs: DataFrame, classes: np.ndarray, table: WordTable) -> DataFrame:
-    """How often each leaf follows each two words: last, before, leaf, n."""
-    shared = docs.sparkSession.sparkContext.broadcast((classes, table))
+def train_words(docs: DataFrame, classes: np.ndarray, table: WordTable, tree: WordTree, total: int, passes: int = 1) -> np.ndarray:
+    """Weights of the choices within classes, learned from all texts, which hold
+    ``total`` tokens.  Their number, a power of two, follows that of the tokens.
 
-    def rows(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in merge_counts(held)[1:]], ["last", "before", "leaf", "n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, table = shared.value
-        held: list[tuple[np.ndarray, ...]] = []
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words, groups, first = tokens(part.column("text"))
-                last, before = words_before(words, first)
-                leaf = leaves_of(table.find(words), classes[groups], len(table.words) - 1)
-                pair = last.view(np.uint32).astype(U64) << U64(32) | before.view(np.uint32).astype(U64)
-                held.append((mix(mix(pair) + leaf.astype(U64)), last, before, leaf, np.ones(len(words), np.int64)))
-                if sum(len(x[0]) for x in held) > 2_000_000:
-                    yield rows(held)
-                    held = []
-        if held:
-            yield rows(held)
-
-    return (docs.select("text").mapInArrow(run, "last int, before int, leaf int, n long")
-            .groupBy("last", "before", "leaf").agg(F.sum("n").alias("n")))
-
-
-def train_words(counts: DataFrame, tree: WordTree) -> np.ndarray:
-    """Weights of the choices within classes, by gradient steps over all rows.
-    Their number, a power of two, follows that of the rows."""
-    rows = counts.count()
-    size = 1 << min(max((4 * rows).bit_length(), SLOT_BITS[0]), SLOT_BITS[1])
-    counts = counts.coalesce(rows // (1 << 20) + 1)  # each task sends all slopes, so it should have many rows
-    context = counts.sparkSession.sparkContext
-    way = context.broadcast(tree)
+    In each pass every task takes small steps over its own texts.  A weight moves
+    by its slope over what is known of it so far (how much the choices with it
+    could have gone either way).  The moves of all tasks are then averaged, each
+    by what its task knows of the weight.
+    """
+    size = 1 << min(max((total // 10).bit_length(), SLOT_BITS[0]), SLOT_BITS[1])
+    docs = docs.select("text").coalesce(total // (2 * size) + 1)  # each task sends all weights, so it should have many tokens
+    step = min(max(total // 64, 1 << 10), 1 << 19)
+    chunk = min(step, 1 << 14)
+    context = docs.sparkSession.sparkContext
+    fixed = context.broadcast((classes, table, tree))
 
-    def pieces(total: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["piece", "part"])
+    def one_pass(weights: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shared = context.broadcast((weights, known))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for piece, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total[piece] = total.get(piece, 0) + np.frombuffer(part.as_buffer(), np.float32)
-        yield pieces(total)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            classes, table, tree = fixed.value
+            # Arrays that come from elsewhere are copied by astype: numpy adds faster to its own types.
+            weights, known = (x.astype(np.float32) for x in shared.value)
+            news, waiting = np.zeros(size, np.complex64), 0  # slope and certainty side by side
 
-    def slope(weights: np.ndarray) -> np.ndarray:
-        shared = context.broadcast(weights)
+            def move() -> None:
+                np.add(known, news.imag, out=known)
+                np.add(weights, news.real / (known + PRIOR), out=weights)
+                news.fill(0)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(size, np.float32)
             for batch in batches:
-                last, before, leaf, n = (c.to_numpy() for c in batch.columns)
-                row, side, odds, slots = way.value.choices(shared.value, last, before, leaf)
-                error = (n[row] * (side - 1 / (1 + np.exp(-odds)))).astype(np.float32)
-                for x in slots:
-                    np.add.at(total, x, error)
-            yield pieces(dict(enumerate(np.split(total, PIECES))))
-
-        sums = fetched(counts.mapInArrow(run, "piece int, part binary").repartition(PIECES, "piece")
-                       .mapInArrow(add, "piece int, part binary"), "word-slopes")
-        out = np.zeros((PIECES, size // PIECES), np.float32)
-        for row in sums:
-            out[row.piece] = np.frombuffer(row.part, np.float32)
+                for part in slices(batch, "text", PART):
+                    words, groups, first = tokens(part.column("text"))
+                    last, before = words_before(words, first)
+                    leaf = leaves_of(table.find(words), classes[groups], len(table.words) - 1)
+                    for i in range(0, len(words), chunk):
+                        at = slice(i, i + chunk)
+                        _, side, odds, slots = tree.choices(weights, last[at], before[at], leaf[at])
+                        chance = 1 / (1 + np.exp(-odds))
+                        new = np.empty(len(odds), np.complex64)
+                        new.real, new.imag = side - chance, FEATURES * chance * (1 - chance)
+                        for x in slots:
+                            np.add.at(news, x, new)
+                        waiting += len(leaf[at])
+                        if waiting >= step:
+                            move()
+                            waiting = 0
+            move()
+            yield as_parts(np.concatenate(((weights - shared.value[0]) * (known + PRIOR), known - shared.value[1])))
+
+        moved, seen = np.split(array_total(docs.mapInArrow(run, PARTS), 2 * size, np.float32), 2)
         shared.destroy(blocking=True)
-        return out.ravel()
+        known = known + seen
+        return weights + moved / (known + PRIOR), known
 
-    return ascend(slope, np.zeros(size, np.float32))
+    weights = known = np.zeros(size, np.float32)
+    for _ in range(passes):
+        weights, known = one_pass(weights, known)
+    return weights
 
 
 @dataclass
@@ -373,7 +367,7 @@ def learn_model(docs: DataFrame, most: int = 1 << 18) -> tuple[WordModel, DataFr
     their counts at hand in every task and a leaf of their own; the counts of others
     are joined, and those of a class share a leaf."""
     found = stored(count_words(docs), "word-parts")
-    sides = array_total(found.where("part is not null").select("part"), ENDINGS * SIDES, np.float32)
+    sides = array_total(found.where("part is not null").select(F.lit(0).alias("piece"), "part"), ENDINGS * SIDES, np.float32)
     classes = learn_classes(sides.reshape(ENDINGS, SIDES).astype(np.float64))
     words = stored(found.where("part is null").groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")
     mass = np.full(CLASSES, 0.5)
@@ -387,7 +381,7 @@ def learn_model(docs: DataFrame, most: int = 1 << 18) -> tuple[WordModel, DataFr
     kinds = classes[top.column("ending").to_numpy()]
     rest = mass - np.bincount(kinds, own, CLASSES)
     tree = WordTree(np.append(own, rest), np.append(kinds, np.arange(CLASSES)))
-    choices = train_words(stored(count_phrases(docs, classes, table), "phrases"), tree)
+    choices = train_words(docs, classes, table, tree, total)
     return WordModel(weights, classes, tree, choices, rest, table,
                      np.append(top.column("n").to_numpy(), 0), total, distinct), words.select("word", "n")
 
@@ -399,7 +393,8 @@ def score_texts(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     the words (A-Z in lower case) and one end for each text.  Returns doc_id,
     n_tokens, n_known (tokens seen in learning), train_tokens, base_score (log10
     probability from counts alone) and score (log10 probability by the model).
-    A null text is empty: it has the end alone.  Repeated rows are scored alike.
+    A null text is empty: it has the end alone.  Repeated rows are scored alike,
+    and very long texts as a whole.
     Without texts to learn from, nothing is known and all classes are as likely.
     """
     model, counts = learn_model(learn_from.select(F.col("text").cast("string")))
@@ -411,7 +406,7 @@ def score_texts(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
         log_count[-1] = 0  # the counts of other words come later
         weights = known.weights.astype(np.float32)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART):
                 words, groups, first = tokens(part.column("text"))
                 kinds, number = known.classes[groups], known.table.find(words)
                 before, after = contexts(words, kinds, first), np.empty(len(words))
