@@ -39,7 +39,7 @@ CLASSES = 32
 WORDS = 512  # values of the last word in a context: its class and some bits of its hash
 ROWS = WORDS + CLASSES * CLASSES + CLASSES  # of weights: last word, last two classes, skip
 START = 0  # class before a text's first word
-SLOT_BITS = 16, 23  # least and most, of the number of a weight within classes
+SLOT_BITS = 16, 22  # least and most, of the number of a weight within classes
 FEATURES = 3  # weights that each choice within a class adds up
 PRIOR = np.float32(2)  # how firmly such a weight stays at 0 without evidence
 PART = 1 << 20  # bytes of text at a time; their words take many times that
@@ -226,7 +226,7 @@ class WordTree:
 
     def __init__(self, mass: np.ndarray, kinds: np.ndarray):
         size = len(mass)
-        up, side, self.odds = np.full(2 * size, -1), np.zeros(2 * size, np.int64), np.zeros(2 * size, np.float32)
+        up, side, self.odds = np.full(2 * size, -1, np.int32), np.zeros(2 * size, np.int32), np.zeros(2 * size, np.float32)
         free = size
         for kind in range(CLASSES):
             own = np.flatnonzero(kinds == kind)
@@ -238,7 +238,7 @@ class WordTree:
                 side[b], self.odds[free] = 1, np.log(more / less)
                 heappush(heap, (less + more, free))
                 free += 1
-        leaf = at = np.arange(size)
+        leaf = at = np.arange(size, dtype=np.int32)
         leaves, turns = [], []
         while len(leaf):
             inner = up[at] >= 0
@@ -246,10 +246,11 @@ class WordTree:
             leaves.append(leaf)
             turns.append(up[at] * 2 + side[at])
             at = up[at]
-        leaves = np.concatenate(leaves)
-        self.turns = np.concatenate(turns)[np.argsort(leaves, kind="stable")].astype(np.int32)
-        self.count = np.bincount(leaves, minlength=size)
+        self.count = sum(np.bincount(x, minlength=size) for x in leaves)
         self.first = np.cumsum(self.count) - self.count
+        self.turns = np.empty(self.count.sum(), np.int32)
+        for depth, (leaf, turn) in enumerate(zip(leaves, turns)):
+            self.turns[self.first[leaf] + depth] = turn
 
     def choices(self, weights: np.ndarray, last: np.ndarray, before: np.ndarray, leaf: np.ndarray) -> tuple:
         """All choices on the way to each leaf: the row they belong to, whether
@@ -285,65 +286,54 @@ def leaves_of(number: np.ndarray, kinds: np.ndarray, size: int) -> np.ndarray:
     return np.where(number == size, size + kinds, number).astype(np.int32)
 
 
-def train_words(docs: DataFrame, classes: np.ndarray, table: WordTable, tree: WordTree, total: int, passes: int = 1) -> np.ndarray:
+def train_words(docs: DataFrame, classes: np.ndarray, table: WordTable, tree: WordTree, total: int) -> np.ndarray:
     """Weights of the choices within classes, learned from all texts, which hold
     ``total`` tokens.  Their number, a power of two, follows that of the tokens.
 
-    In each pass every task takes small steps over its own texts.  A weight moves
-    by its slope over what is known of it so far (how much the choices with it
-    could have gone either way).  The moves of all tasks are then averaged, each
-    by what its task knows of the weight.
+    Every task takes small steps over its own texts.  A weight moves by its slope
+    over what is known of it so far (how much the choices with it could have gone
+    either way).  The weights of all tasks are then averaged, each by what its task
+    knows of it.  A second pass from there changes next to nothing.
     """
     size = 1 << min(max((total // 10).bit_length(), SLOT_BITS[0]), SLOT_BITS[1])
     docs = docs.select("text").coalesce(total // (2 * size) + 1)  # each task sends all weights, so it should have many tokens
     step = min(max(total // 64, 1 << 10), 1 << 19)
     chunk = min(step, 1 << 14)
-    context = docs.sparkSession.sparkContext
-    fixed = context.broadcast((classes, table, tree))
+    fixed = docs.sparkSession.sparkContext.broadcast((classes, table, tree))
 
-    def one_pass(weights: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shared = context.broadcast((weights, known))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, table, tree = fixed.value
+        weights, known = np.zeros(size, np.float32), np.full(size, PRIOR)
+        news, waiting = np.zeros(size, np.complex64), 0  # slope and certainty side by side
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            classes, table, tree = fixed.value
-            # Arrays that come from elsewhere are copied by astype: numpy adds faster to its own types.
-            weights, known = (x.astype(np.float32) for x in shared.value)
-            news, waiting = np.zeros(size, np.complex64), 0  # slope and certainty side by side
-
-            def move() -> None:
-                np.add(known, news.imag, out=known)
-                np.add(weights, news.real / (known + PRIOR), out=weights)
-                news.fill(0)
-
-            for batch in batches:
-                for part in slices(batch, "text", PART):
-                    words, groups, first = tokens(part.column("text"))
-                    last, before = words_before(words, first)
-                    leaf = leaves_of(table.find(words), classes[groups], len(table.words) - 1)
-                    for i in range(0, len(words), chunk):
-                        at = slice(i, i + chunk)
-                        _, side, odds, slots = tree.choices(weights, last[at], before[at], leaf[at])
-                        chance = 1 / (1 + np.exp(-odds))
-                        new = np.empty(len(odds), np.complex64)
-                        new.real, new.imag = side - chance, FEATURES * chance * (1 - chance)
-                        for x in slots:
-                            np.add.at(news, x, new)
-                        waiting += len(leaf[at])
-                        if waiting >= step:
-                            move()
-                            waiting = 0
-            move()
-            yield as_parts(np.concatenate(((weights - shared.value[0]) * (known + PRIOR), known - shared.value[1])))
-
-        moved, seen = np.split(array_total(docs.mapInArrow(run, PARTS), 2 * size, np.float32), 2)
-        shared.destroy(blocking=True)
-        known = known + seen
-        return weights + moved / (known + PRIOR), known
-
-    weights = known = np.zeros(size, np.float32)
-    for _ in range(passes):
-        weights, known = one_pass(weights, known)
-    return weights
+        def move() -> None:
+            np.add(known, news.imag, out=known)
+            np.add(weights, news.real / known, out=weights)
+            news.fill(0)
+
+        for batch in batches:
+            for part in slices(batch, "text", PART):
+                words, groups, first = tokens(part.column("text"))
+                last, before = words_before(words, first)
+                leaf = leaves_of(table.find(words), classes[groups], len(table.words) - 1)
+                for i in range(0, len(words), chunk):
+                    at = slice(i, i + chunk)
+                    _, side, odds, slots = tree.choices(weights, last[at], before[at], leaf[at])
+                    chance = 1 / (1 + np.exp(-odds))
+                    new = np.empty(len(odds), np.complex64)
+                    new.real, new.imag = side - chance, FEATURES * chance * (1 - chance)
+                    for x in slots:
+                        np.add.at(news, x, new)
+                    waiting += len(leaf[at])
+                    if waiting >= step:
+                        move()
+                        waiting = 0
+        move()
+        del news
+        yield as_parts(np.concatenate((weights * known, known - PRIOR)))
+
+    sums = array_total(docs.mapInArrow(run, PARTS), 2 * size, np.float32)
+    return sums[:size] / (sums[size:] + PRIOR)
 
 
 @dataclass
