@@ -9,13 +9,24 @@ def rows(df, col="text"):
 
 
 def test_sanitize_cases(spark):
+    # For each rule a text that it drops or changes, and one that it leaves alone.
     cases = [
-        (0, ""), (1, "   "), (2, "no\x00ise"), (3, "plain"), (4, None), (5, "\t\xa0\x1c"),
-        (6, "\x00 \x00"), (7, " a "), (8, "²①ⅱ০三"), (9, "½Ⅹ十"), (10, "　x "),
+        (10, None, None), (11, "\u2003\u3000\x1f", None), (12, "\u200b", "\u200b"),
+        (20, "ze\x00ro\x00", "zero"), (21, "\n\x00", None),
+        (30, "m³ = ７ ৪", "m3 = 7 4"), (31, "¾ of Ⅻ", "¾ of Ⅻ"),
+        (40, "\tnot trimmed\n", "\tnot trimmed\n"),
     ]
-    df = spark.createDataFrame(cases, "case_id int, text string")
+    df = spark.createDataFrame([c[:2] for c in cases], "case_id int, text string")
     out = {r["case_id"]: r["text"] for r in C.sanitize_corpus(df).collect()}
-    assert out == {2: "noise", 3: "plain", 7: " a ", 8: "21203", 9: "½Ⅹ十", 10: "　x "}
+    assert out == {i: text for i, _, text in cases if text is not None}
+
+
+def test_single_steps(spark):
+    df = spark.createDataFrame([(0, " \x00"), (1, "\x00"), (2, "b\x00²"), (3, "\n"), (4, None)], "case_id int, text string")
+    assert sorted(r.case_id for r in C.drop_blank(df).collect()) == [0, 1, 2]
+    assert [tuple(r) for r in C.strip_nul(df).collect()] == [(2, "b²")]
+    sized = C.with_byte_length(df.where("case_id = 2"))
+    assert sized.first()[-1] == 4
 
 
 def test_sanitize_is_idempotent(spark):

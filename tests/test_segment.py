@@ -3,19 +3,15 @@ from pyspark.sql import functions as F
 from tokenloom.functions import byte_alphabet as B
 from tokenloom.operators import segment as G
 
+# One or two texts for each kind of piece.
 CASES = [
-    ("   let go(){", ["   ", "let", " go", "(){"]),
-    ("20.7;", ["2", "0", ".", "7", ";"]),
-    ("k -= 8", ["k", " -=", " ", "8"]),
-    ("row_no", ["row", "_", "no"]),
-    ("@part [left]", ["@", "part", " [", "left", "]"]),
-    ("they've", ["they", "'ve"]),
-    ("DON'T", ["DON", "'", "T"]),
-    ("'store", ["'s", "tore"]),
-    ("7's", ["7", "'", "s"]),
-    ("n = 12;\n", ["n", " =", " ", "1", "2", ";\n"]),
-    ("a\n\n  b", ["a", "\n\n", "  ", "b"]),
-    ("a\xa0b", ["a", "\xa0", "b"]),
+    ("We'll", ["We", "'ll"]),
+    ("WE'LL", ["WE", "'", "LL"]),
+    (" Grüße aus Köln", [" Grüße", " aus", " Köln"]),
+    ("100 €!\n\nJa", ["1", "0", "0", " €!\n\n", "Ja"]),
+    ("eins \t\r\n zwei", ["eins", " \t\r\n", " zwei"]),
+    ("drei\t\tvier", ["drei", "\t\t", "vier"]),
+    ("Abb. ⅷ/٤", ["Abb", ".", " ", "ⅷ", "/", "٤"]),
     ("", []),
 ]
 
@@ -39,6 +35,25 @@ def test_offsets_and_concatenation(spark):
     assert all(r["ok"] for r in checks)
 
 
+def test_rows_of_each_form(spark):
+    df = spark.createDataFrame([(7, "é 4")], "id int, text string")
+    rows = lambda found: [tuple(r) for r in found.orderBy("pos").collect()]
+    assert rows(G.split_pieces(df, ["id"])) == [(7, 0, "é", 0, 2), (7, 1, " 4", 2, 4)]
+    assert rows(G.isolate_digits(df, ["id"])) == [(7, 0, "é", 0, 2), (7, 1, " ", 2, 3), (7, 2, "4", 3, 4)]
+    assert rows(G.pretokenize(df, ["id"])) == [(7, 0, "Ã©", 0, 2), (7, 1, "Ġ", 2, 3), (7, 2, "4", 3, 4)]
+
+
+def test_pieces_are_not_shuffled(spark):
+    df = spark.createDataFrame([(7, "a b")], "id int, text string")
+    plan = G.pretokenize(df, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
+def test_counts_of_pretokens(spark):
+    df = spark.createDataFrame([("so so 1",), ("so",), (None,)], "text string")
+    assert sorted(map(tuple, G.count_pretokens(df).collect())) == [("1", 1, 1), ("so", 2, 2), ("Ġ", 1, 1), ("Ġso", 1, 3)]
+
+
 def test_byte_alphabet():
     table = B.byte_to_symbol()
     assert len(set(table)) == 256

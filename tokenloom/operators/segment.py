@@ -4,8 +4,8 @@ Pieces come from ``regexp_extract_all`` with the piece pattern; digit
 isolation cuts each piece into single numeric characters and runs of other
 characters; byte symbols rewrite each piece in the 256-symbol alphabet.
 All three are array expressions evaluated in the JVM.  Byte offsets are a
-running sum per document, which keeps every window partition to a single
-document.
+running sum per document.  Documents are shuffled by their key before they are
+cut, so their pieces, which take many times the space, stay where they are.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def explode_with_offsets(df: DataFrame, id_cols: Sequence[str], pieces: Column,
     """One row per array element with ``pos`` and UTF-8 ``byte_start`` /
     ``byte_end`` (end exclusive) inside the concatenated text."""
     id_cols = list(id_cols)
-    exploded = df.select(*id_cols, F.posexplode(pieces).alias("pos", piece_col))
+    exploded = df.repartition(*id_cols).select(*id_cols, F.posexplode(pieces).alias("pos", piece_col))
     per_doc = Window.partitionBy(*id_cols).orderBy("pos").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     n = F.octet_length(F.col(piece_col)).cast("long")
