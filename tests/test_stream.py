@@ -3,10 +3,15 @@ as one uninterrupted run, keeps closed domains closed and never counts a
 redelivered event twice."""
 
 import datetime as dt
+import random
 import tempfile
+from collections import Counter
 
+from tokenloom.operators import mix as M
 from tokenloom.operators.mix import DomainSpec, MixSpec
 from tokenloom.streaming import admission as A
+from tokenloom.streaming import corpus as C
+from tokenloom.streaming import word_counts as W
 
 SPEC = MixSpec((DomainSpec("math", 0, "m", 0.5, 1), DomainSpec("english", 1, "w", 0.5, 1, min_score=3.0)))
 SCHEMA = A.ARRIVAL_SCHEMA
@@ -81,3 +86,56 @@ def test_lag_with_hashed_keys(spark):
     data = [(i, a, t0, "math", None, k, "x", None) for i, (k, a) in enumerate(zip(keys, arrived))]
     lag = A.arrival_lag(spark.createDataFrame([*data, data[2]], SCHEMA)).collect()
     assert [tuple(r) for r in lag] == [("math", 5, 1, 1, 5 * 3600)]
+
+
+MIXED = MixSpec((DomainSpec("math", 0, "m", 0.4, 4), DomainSpec("code", 1, "c", 0.4, 4, None, None, ("c", "java", "zig")),
+                 DomainSpec("english", 2, "w", 0.2, 2, min_score=3.0)))
+
+
+def arrivals(n=120):
+    """Made-up documents that arrive out of order, some of them twice."""
+    r, t0 = random.Random(3), dt.datetime(2026, 1, 1)
+    keys = r.sample(range(1000), n)
+    out = []
+    for i, key in enumerate(keys):
+        source = ["math", "code", "english"][i % 3]
+        at = t0 + dt.timedelta(minutes=i)
+        out.append((i, at, at, source, r.choice(["c", "java", "ada", None]) if source == "code" else None, key,
+                    " ".join(["word"] * r.randint(1, 9)), 4.0 if r.random() < 0.8 else 1.0))
+    return out
+
+
+def streamed(spark, start, cuts, data, total, folder):
+    """Run the stream after each cut; every batch brings the row before it again."""
+    paths = A.StreamPaths(f"{folder}/out", f"{folder}/ck")
+    for part, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(data)])):
+        land(spark, f"{folder}/in", part, data[max(a - 1, 0):b])
+        query = start(spark, f"{folder}/in/slice-*", MIXED, total, paths)
+        query.awaitTermination()
+        assert query.exception() is None
+    return paths
+
+
+def test_streamed_corpus_equals_the_batch_mix(spark, tmp_path):
+    data, total = arrivals(), 1500
+    rank = {"c": 0, "java": 1}
+    docs = [(d, s or d, rank.get(s, 0), key, text, score, len(text)) for _, _, _, d, s, key, text, score in data
+            if (d != "code" or s in rank) and (d != "english" or score >= 3)]
+    batch = M.mix_corpus(spark.createDataFrame(docs, "domain string, stratum string, stratum_rank int, seq long, text string, "
+                                                     "score double, n_bytes long"), MIXED, total)
+    want = sorted(map(tuple, batch.collect()))
+    assert 20 < len(want) < len(docs)
+    for cuts in ([], [30, 31, 90]):
+        folder = str(tmp_path / str(len(cuts)))
+        paths = streamed(spark, C.start_corpus, cuts, data, total, folder)
+        assert sorted(map(tuple, C.settled_corpus(spark, paths, MIXED, total, f"{folder}/mixed").collect())) == want
+
+
+def test_streamed_counts_do_not_depend_on_batches(spark, tmp_path):
+    data = arrivals(60)
+    want = Counter(("Ġ" if i else "") + "word" for _, _, _, d, s, _, text, score in data
+                   if (d != "code" or s in ("c", "java")) and (d != "english" or score >= 3) for i in range(len(text.split())))
+    for cuts in ([], [10, 45]):
+        paths = streamed(spark, W.start_counting, cuts, data, 1 << 20, str(tmp_path / str(len(cuts))))
+        assert {r.word: r.freq for r in W.counted_words(spark, paths).collect()} == want
+        assert "text" not in spark.read.parquet(paths.admitted).columns
