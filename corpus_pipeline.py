@@ -1,6 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
-Each stage gets what the one before kept, written as Parquet.
+Each stage gets what the one before kept, written as Parquet.  All take any further
+columns along, whatever their names.  Rows that repeat a document fare like it, and
+an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -28,29 +30,33 @@ def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with letters, of which one language holds half of the words."""
+    """Documents with letters, of which one language holds half of the words.  Null
+    and empty texts go."""
     model = learn_languages(docs)
     return _kept(docs, lambda rows: identify(rows, model).where("lang_pred != 'und' and score >= 0.5"))
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the labelled ones show to be good with a chance of 0.3 or more."""
+    """Documents that the labelled ones show to be good with a chance of 0.3 or more.
+    Without labels, all stay; null texts are judged as empty ones."""
     model = learn_quality(docs, table(spark, data_dir, "labels"))
     return _kept(docs, lambda rows: score_quality(rows, model).where("score >= 0.3"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
+    """One document of each group that shares four fifths of its five-word shingles:
+    the one with the smallest doc_id.  Texts without words stay."""
     return keep_one_of_each(docs, k=5, percent=80)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item.  Null and empty texts hold none."""
     return drop_contaminated(docs, table(spark, data_dir, "benchmark"))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document; intact tells that they give back its text."""
+    """Token ids of each document; intact tells that they give back its text.  A null
+    text has none."""
     encoded = byte_pairs.encode_and_decode(docs.select("doc_id", "text", "lang", "source"), tokenizer_file())
     return encoded.select(
         "doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
