@@ -49,6 +49,13 @@ def test_pieces_are_not_shuffled(spark):
     assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
 
 
+def test_pieces_are_not_sorted(spark):
+    df = spark.createDataFrame([(7, "a b"), (8, None)], "id int, text string")
+    found = G.split_pieces(df, ["id"])
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(7, 0, "a", 0, 1), (7, 1, " b", 1, 3)]
+
+
 def test_counts_of_pretokens(spark):
     df = spark.createDataFrame([("so so 1",), ("so",), (None,)], "text string")
     assert sorted(map(tuple, G.count_pretokens(df).collect())) == [("1", 1, 1), ("so", 2, 2), ("Ġ", 1, 1), ("Ġso", 1, 3)]
