@@ -56,6 +56,13 @@ def test_pieces_are_not_sorted(spark):
     assert sorted(map(tuple, found.collect())) == [(7, 0, "a", 0, 1), (7, 1, " b", 1, 3)]
 
 
+def test_single_digits_are_not_sorted(spark):
+    df = spark.createDataFrame([(7, "é42"), (8, ""), (9, "1")], "id int, text string")
+    found = G.isolate_digits(df, ["id"])
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(7, 0, "é", 0, 2), (7, 1, "4", 2, 3), (7, 2, "2", 3, 4), (9, 0, "1", 0, 1)]
+
+
 def test_counts_of_pretokens(spark):
     df = spark.createDataFrame([("so so 1",), ("so",), (None,)], "text string")
     assert sorted(map(tuple, G.count_pretokens(df).collect())) == [("1", 1, 1), ("so", 2, 2), ("Ġ", 1, 1), ("Ġso", 1, 3)]
