@@ -1,10 +1,13 @@
 import os
+from types import SimpleNamespace
 
+import pyarrow as pa
 import regex
 from pyspark.sql import functions as F
 
 from tokenloom.functions import byte_alphabet as B
 from tokenloom.functions import patterns as P
+from tokenloom.operators import bpe_merge
 from tokenloom.operators import encode as E
 from tokenloom.sources import model_store as MS
 
@@ -77,3 +80,16 @@ def test_spreading_documents_does_not_change_ids(spark, sf_small):
     plain = codec.encode(docs, "text", ["doc_id"]).select("doc_id", "ids").collect()
     spread = codec.encode(docs, "text", ["doc_id"], spread_by=["doc_id"]).select("doc_id", "ids").collect()
     assert sorted(plain) == sorted(spread)
+
+
+def test_large_batches_are_encoded_in_parts():
+    """Of a batch of many documents, some are worked on at a time."""
+    tokens, ids = ["<m>", "a", "b", "Ġ", "ab"], pa.list_(pa.struct([("sid", pa.int32()), ("piece", pa.string())]))
+    docs = [[{"sid": None, "piece": " ab"}, {"sid": 0, "piece": None}, {"sid": None, "piece": "ba"}], None, []] * 1000
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3000)), pa.array(docs, ids)], names=["id", "units"])
+    model = SimpleNamespace(value=(tokens, [("a", "b")], dict(enumerate(B.byte_to_symbol()))))
+    out = list(bpe_merge.arrow_encoder(model, "units", ["id"], 9)([batch]))
+    assert max(b.num_rows for b in out) <= bpe_merge.DOCUMENTS_AT_ONCE
+    table = pa.Table.from_batches(out)
+    assert table["id"].to_pylist() == list(range(3000))
+    assert table["ids"].to_pylist() == [[3, 4, 0, 2, 1], [], []] * 1000
