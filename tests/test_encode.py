@@ -93,3 +93,11 @@ def test_large_batches_are_encoded_in_parts():
     table = pa.Table.from_batches(out)
     assert table["id"].to_pylist() == list(range(3000))
     assert table["ids"].to_pylist() == [[3, 4, 0, 2, 1], [], []] * 1000
+
+
+def test_each_token_of_the_vocabulary_is_tested_once(spark, sf_small):
+    codec, asked = E.Codec(model(spark, sf_small)), []
+    seven = codec.tokens.index("7")
+    count = codec.count_tokens(F.col("ids"), lambda t: asked.append(t) or t == "7")
+    df = spark.createDataFrame([([seven, 0, seven, 10**6],), ([],)], "ids array<int>")
+    assert [r[0] for r in df.select(count).collect()] == [2, 0] and len(asked) == len(codec.tokens)
