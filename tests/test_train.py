@@ -152,6 +152,27 @@ def test_training_job_reuses_a_finished_model(spark, sf_small, tmp_path, monkeyp
     assert [r["run_id"] for r in back] == [r["run_id"] for r in first]
 
 
+def test_words_of_a_broken_off_run_are_not_counted_again(spark, sf_small, tmp_path, monkeypatch):
+    from tokenloom.plans import tokenizer
+
+    out, size = str(tmp_path / "model"), 263 + 12
+    words = f"{out}/words-{tokenizer.settings_fingerprint(spark, sf_small, size, 2)}"
+    # Counts that were never finished; the word is made up for the test.
+    half = spark.createDataFrame([("zzzz", 10**9, 4)], "word string, freq long, n_symbols int")
+    half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{words}/half")
+    assert tokenizer.train_tokenizer_job(spark, sf_small, vocab_size=size, out_dir=out, most_merges=5) is None
+
+    def refuse(*a, **k):
+        raise AssertionError("the stored counts must be used")
+
+    with monkeypatch.context() as m:
+        m.setattr(tokenizer, "mixed_corpus", refuse)
+        run = tokenizer.train_tokenizer_job(spark, sf_small, vocab_size=size, out_dir=out).first()
+    tokens = spark.read.parquet(f"{out}/run-{run['run_id']}/vocab").orderBy("token_id").collect()[-12:]
+    assert [r["token"] for r in tokens] == [m["token"] for m in
+                                            tokenizer.train_bpe(spark, sf_small, vocab_size=size).orderBy("rank").collect()]
+
+
 def test_trained_vocabulary_is_the_stored_one(spark, sf_small, tmp_path):
     from tokenloom.plans import tokenizer
 

@@ -102,11 +102,18 @@ def piece_check(df: DataFrame, id_cols: Sequence[str], text_col: str = "text") -
                         lambda a, b: a + b) == F.octet_length(F.col(text_col)).cast("long"))).alias("ok"))
 
 
-def count_pretokens(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """Corpus frequency of each byte-symbol pre-token.  Raw pieces are
-    counted first (partial aggregation per task) and only the distinct ones
-    are mapped to symbols; the map is one-to-one so no regrouping is needed."""
-    pieces = df.select(F.explode(pretoken_array(F.col(text_col))).alias("piece"))
-    counted = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("freq"))
+def count_pretokens(df: DataFrame, text_col: str = "text", spread_by: Sequence[str] = ()) -> DataFrame:
+    """Corpus frequency of each byte-symbol pre-token.  Whole pieces are
+    counted first (partial aggregation per task); only the distinct ones are
+    cut at digits, and only what is then distinct is mapped to symbols; the map
+    is one-to-one so no regrouping is needed.
+
+    ``spread_by`` names unique key columns by which documents are dealt into
+    tasks before they are cut (see ``spread``)."""
+    if spread_by:
+        df = spread(df.select(*spread_by, text_col), spread_by)
+    pieces = df.select(F.explode(piece_array(F.col(text_col))).alias("piece")).groupBy("piece").agg(F.count("*").alias("n"))
+    parts = pieces.select(F.explode(isolate_array(F.array("piece"))).alias("piece"), "n")
+    counted = parts.groupBy("piece").agg(F.sum("n").alias("freq"))
     return counted.select(B.to_symbols(F.col("piece")).alias("word"), F.col("freq").cast("long").alias("freq")) \
         .withColumn("n_symbols", F.length("word").cast("int"))

@@ -22,7 +22,7 @@ from tokenloom.operators import segment as G
 from tokenloom.operators import train as TR
 from tokenloom.operators.merge_log import MergeLog
 from tokenloom.plans.corpus import build_training_corpus, load_spec, mixed_corpus, read, union_sources
-from tokenloom.session import table_path, work_dir
+from tokenloom.session import folder_names, hadoop_path_exists, table_path, work_dir
 from tokenloom.sources import model_store as MS
 
 MODEL_MAX_LENGTH = 131072
@@ -63,7 +63,7 @@ def pretokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_pretokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.count_pretokens(mixed_corpus(spark, data_dir))
+    return G.count_pretokens(mixed_corpus(spark, data_dir), spread_by=["domain", "seq"])
 
 
 # --------------------------------------------------------------- training
@@ -246,9 +246,9 @@ def train_tokenizer_job(spark: SparkSession, data_dir: str, vocab_size: int = 32
     Models are stored under ``out_dir`` (by default a new folder under the
     checkpoint directory), one ``run-<id>`` folder per run.  When ``out_dir``
     already holds a complete model whose record carries the same settings
-    fingerprint, that model is reused and nothing is trained.  Merges are stored
-    there as they are learned (see ``progress_dir``), so a run that breaks off is
-    gone on with by the next one.
+    fingerprint, that model is reused and nothing is trained.  The counted words are
+    stored there, and merges as they are learned (see ``progress_dir``), so a run that
+    breaks off is gone on with by the next one.
 
     ``total`` is the size of the mixed corpus in bytes, by default in proportion to
     the sources.  ``most_merges`` ends this run early, after so many new merges; it
@@ -261,7 +261,7 @@ def train_tokenizer_job(spark: SparkSession, data_dir: str, vocab_size: int = 32
     out_dir = out_dir or work_dir(spark, "trained-model")
     started = datetime.now(timezone.utc)
     run_id = int(started.timestamp() * 1000)
-    counts = G.count_pretokens(mixed_corpus(spark, data_dir, total))
+    counts = stored_counts(spark, data_dir, total, f"{out_dir.rstrip('/')}/words-{fingerprint}")
     res = TR.train_bpe(spark, counts, vocab_size, min_frequency, log=progress_dir(out_dir, fingerprint), most_merges=most_merges)
     if not res.complete:
         return None
@@ -275,6 +275,18 @@ def train_tokenizer_job(spark: SparkSession, data_dir: str, vocab_size: int = 32
     return spark.read.parquet(paths["meta"])
 
 
+def stored_counts(spark: SparkSession, data_dir: str, total: int | None, folder: str) -> DataFrame:
+    """Pre-token counts of the mixed corpus, as an earlier run has stored them under
+    ``folder``, else counted and stored now.  Each run writes to a folder of its own,
+    and one without Spark's mark of success is never read."""
+    whole = [n for n in folder_names(spark, folder) if hadoop_path_exists(spark, f"{folder}/{n}/_SUCCESS")]
+    name = whole[0] if whole else uuid.uuid4().hex[:12]
+    if not whole:
+        counts = G.count_pretokens(mixed_corpus(spark, data_dir, total), spread_by=["domain", "seq"])
+        counts.write.parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/{name}")
+
+
 def progress_dir(out_dir: str, fingerprint: str) -> str:
     """Where training with these settings keeps the merges learned so far."""
     return f"{out_dir.rstrip('/')}/progress-{fingerprint}"
