@@ -63,6 +63,13 @@ def test_single_digits_are_not_sorted(spark):
     assert sorted(map(tuple, found.collect())) == [(7, 0, "é", 0, 2), (7, 1, "4", 2, 3), (7, 2, "2", 3, 4), (9, 0, "1", 0, 1)]
 
 
+def test_small_documents_are_counted_in_all_tasks(spark):
+    df = spark.createDataFrame([(i, "ab 12") for i in range(9)], "id int, text string")
+    found = G.count_pretokens(df, spread_by=["id"])
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("1", 9, 1), ("2", 9, 1), ("ab", 9, 2), ("Ġ", 9, 1)]
+
+
 def test_counts_of_pretokens(spark):
     df = spark.createDataFrame([("so so 1",), ("so",), (None,)], "text string")
     assert sorted(map(tuple, G.count_pretokens(df).collect())) == [("1", 1, 1), ("so", 2, 2), ("Ġ", 1, 1), ("Ġso", 1, 3)]
