@@ -63,6 +63,15 @@ def test_single_digits_are_not_sorted(spark):
     assert sorted(map(tuple, found.collect())) == [(7, 0, "é", 0, 2), (7, 1, "4", 2, 3), (7, 2, "2", 3, 4), (9, 0, "1", 0, 1)]
 
 
+def test_no_documents_wait_for_their_offsets(spark):
+    # A Python step would keep thousands of documents with all their pieces in a queue.
+    df = spark.createDataFrame([(7, "é4" * 500), (8, None), (9, " ")], "id int, text string")
+    found = G.isolate_digits(df, ["id"])
+    assert "EvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+    want = [(7, i, "é4"[i % 2], 3 * (i // 2) + 2 * (i % 2), 3 * (i // 2) + 2 + i % 2) for i in range(1000)]
+    assert sorted(map(tuple, found.collect())) == want + [(9, 0, " ", 0, 1)]
+
+
 def test_small_documents_are_counted_in_all_tasks(spark):
     df = spark.createDataFrame([(i, "ab 12") for i in range(9)], "id int, text string")
     found = G.count_pretokens(df, spread_by=["id"])
