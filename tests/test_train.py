@@ -198,3 +198,14 @@ def test_fingerprint_follows_content(spark, tmp_path):
     first = digest("a", "old", 0.4)
     assert digest("b", "old", 0.4, order=-1) == first
     assert len({first, digest("c", "new", 0.4), digest("d", "old", 0.7)}) == 3
+
+
+def test_a_round_adds_one_partition(spark, monkeypatch):
+    # Each round in a slice puts its words back; a partition for every core would pile up.
+    sizes = []
+    monkeypatch.setattr(TR._RoundTables, "write", lambda self, df, name, write=TR._RoundTables.write: (
+        sizes.append(df.rdd.getNumPartitions()) if name != "words" else None) or write(self, df, name))
+    words = spark.createDataFrame([("abcabd", 9), ("abcx", 7), ("bcdx", 5), ("cdab", 3)], "word string, freq long")
+    res = TR.train_bpe(spark, words, vocab_size=280, checkpoint_every=1)
+    assert len(res.merges) > 3 and len(sizes) > 1
+    assert all(after <= before + 1 for before, after in zip(sizes, sizes[1:]))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from tokenloom.session import local_table
+
 Merge = tuple[int, int, int, int, str, int]  # rank, left, right, new, token, freq
 SCHEMA = "rank int, left_id int, right_id int, new_id int, token string, freq long, run int, size int"
 
@@ -39,7 +41,6 @@ class MergeLog:
     def append(self, merges: Sequence[Merge]) -> None:
         if merges:
             rows = [(*m, self.run, len(merges)) for m in merges]
-            (self.spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("overwrite")
-             .parquet(f"{self.folder}/entry={merges[0][0]}"))
+            local_table(self.spark, rows, SCHEMA).write.mode("overwrite").parquet(f"{self.folder}/entry={merges[0][0]}")
             self.merges += merges
             self.runs += [self.run] * len(merges)

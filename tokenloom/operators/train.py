@@ -43,7 +43,7 @@ from tokenloom.functions import patterns as P
 from tokenloom.operators import bpe_merge
 from tokenloom.operators.merge_log import Merge, MergeLog
 from tokenloom.operators.word_slice import WordSlice
-from tokenloom.session import hadoop_delete, work_dir
+from tokenloom.session import hadoop_delete, local_table, work_dir
 
 N_SPECIAL = len(P.SPECIAL_TOKENS)
 
@@ -297,7 +297,7 @@ def _train_loop(tables, words, vocab_size, min_frequency, candidates, checkpoint
                 part.merge(left, right, new_id, new_id < len(tokens))
                 learn([(left, right, new_id, token, freq)])
             rows = [(f, "".join(f" {i} " for i in ids), ids) for ids, f in zip(part.words, part.freq) if len(ids) > 1]
-            nxt = words.filter(~mine).union(tables.spark.createDataFrame(rows, words.schema))
+            nxt = words.filter(~mine).union(local_table(tables.spark, rows, words.schema))
         else:
             learn(batch)
             nxt = apply_batch(words, batch).filter(F.size("s") > 1)

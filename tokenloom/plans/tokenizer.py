@@ -22,7 +22,7 @@ from tokenloom.operators import segment as G
 from tokenloom.operators import train as TR
 from tokenloom.operators.merge_log import MergeLog
 from tokenloom.plans.corpus import build_training_corpus, load_spec, mixed_corpus, read, union_sources
-from tokenloom.session import folder_names, hadoop_path_exists, table_path, work_dir
+from tokenloom.session import folder_names, hadoop_path_exists, local_table, table_path, work_dir
 from tokenloom.sources import model_store as MS
 
 MODEL_MAX_LENGTH = 131072
@@ -294,11 +294,11 @@ def progress_dir(out_dir: str, fingerprint: str) -> str:
 
 def learned_model(spark: SparkSession, res: TR.TrainResult) -> MS.Model:
     """The vocabulary and merge tables of a training result."""
-    vocab = spark.createDataFrame(
-        [(i, t, "special" if i < TR.N_SPECIAL else ("byte" if i < TR.N_SPECIAL + 256 else "merge"))
+    vocab = local_table(
+        spark, [(i, t, "special" if i < TR.N_SPECIAL else ("byte" if i < TR.N_SPECIAL + 256 else "merge"))
          for i, t in enumerate(res.vocab)], "token_id int, token string, kind string")
-    merges = spark.createDataFrame(
-        [(m[0], res.vocab[m[1]], res.vocab[m[2]]) for m in res.merges],
+    merges = local_table(
+        spark, [(m[0], res.vocab[m[1]], res.vocab[m[2]]) for m in res.merges],
         "merge_rank int, left_token string, right_token string")
     return MS.Model(vocab, merges)
 
