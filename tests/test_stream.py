@@ -88,6 +88,33 @@ def test_lag_with_hashed_keys(spark):
     assert [tuple(r) for r in lag] == [("math", 5, 1, 1, 5 * 3600)]
 
 
+def test_lag_reads_each_range_of_ids_once(spark):
+    lag = A.arrival_lag(spark.createDataFrame(rows(), SCHEMA))
+    # For a frame that ends with the last row, Spark reads all rows left again for each row.
+    assert "unboundedfollowing" not in lag._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lag_with_missing_and_repeated_values(spark):
+    r, t0 = random.Random(5), dt.datetime(2026, 1, 1)
+    hour = lambda h: None if h is None else t0 + dt.timedelta(hours=h)
+    events = [(i, r.choice(["math", "code", None]), r.choice([None, *range(40)]), r.choice([None, *range(50)])) for i in range(90)]
+    data = [(i, hour(h), t0, source, None, k, "x", None) for i, source, k, h in events]
+
+    def late(source, key, at):
+        """A missing id counts as smaller than any other, also than another missing one."""
+        return at is not None and any(s == source and h is not None and h < at and (key is None or k is not None and k > key)
+                                      for _, s, k, h in events)
+
+    want = []
+    for source in ("code", "math"):
+        own = [(k, h) for _, s, k, h in events if s == source]
+        again = sum(e[3] == source for e in data[:20])
+        want.append((source, len(own), again, sum(late(source, *e) for e in own), 3600 * max(h for _, h in own if h is not None)))
+    assert 0 < want[0][3] < want[0][1]
+    assert sorted(map(tuple, A.arrival_lag(spark.createDataFrame(data + data[:20], SCHEMA)).collect())) == want
+    assert A.arrival_lag(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 MIXED = MixSpec((DomainSpec("math", 0, "m", 0.4, 4), DomainSpec("code", 1, "c", 0.4, 4, None, None, ("c", "java", "zig")),
                  DomainSpec("english", 2, "w", 0.2, 2, min_score=3.0)))
 

stream_arrival_lag: find late events in one pass over each range of ids

Symptom: CPU time grew with the square of the events of a source in a range of document ids.
Evidence: One window task took most of the time; its frame ran from each row to the last one, and Spark reads all the rows of such a frame again for each row.
Fix: The window goes from the largest id down, so that the earliest arrival so far is carried on from row to row; results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 477 -> 154 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 113 -> 3 s, peak JVM execution memory of a task 69 -> 72 MB; at 6 GB of input CPU 8418 -> 205 s, shuffle 0.15 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 1340 -> 4 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 1 GB of input CPU 472 -> 148 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 100 -> 3 s, peak JVM execution memory of a task 69 -> 72 MB.

@@ -165,7 +165,9 @@ def arrival_lag(arrivals: DataFrame) -> DataFrame:
     bmin = keyed.groupBy("source", "_b").agg(F.min("arrived_at").alias("_bmin"))
     later_buckets = Window.partitionBy("source").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     suffix = bmin.select("source", "_b", F.min("_bmin").over(later_buckets).alias("_after"))
-    larger = Window.partitionBy("source", "_b").orderBy("doc_id").rangeBetween(1, Window.unboundedFollowing)
+    # From the largest id down, since Spark carries a minimum on from row to row only in frames
+    # that grow; for a frame that shrinks it reads all the rows left again for each row.
+    larger = Window.partitionBy("source", "_b").orderBy(F.desc("doc_id")).rangeBetween(Window.unboundedPreceding, -1)
     flagged = keyed.join(suffix, ["source", "_b"]).withColumn(
         "_later", F.least(F.min("arrived_at").over(larger), F.col("_after")))
     lag_us = F.unix_micros("arrived_at") - F.unix_micros("produced_at")
