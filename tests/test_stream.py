@@ -88,10 +88,12 @@ def test_lag_with_hashed_keys(spark):
     assert [tuple(r) for r in lag] == [("math", 5, 1, 1, 5 * 3600)]
 
 
-def test_lag_reads_each_range_of_ids_once(spark):
-    lag = A.arrival_lag(spark.createDataFrame(rows(), SCHEMA))
+def test_lag_reads_each_range_of_ids_once(spark, tmp_path):
+    spark.createDataFrame(rows(), SCHEMA).write.parquet(str(tmp_path / "in"))
+    plan = A.arrival_lag(spark.read.parquet(str(tmp_path / "in")))._jdf.queryExecution().executedPlan().toString()
     # For a frame that ends with the last row, Spark reads all rows left again for each row.
-    assert "unboundedfollowing" not in lag._jdf.queryExecution().executedPlan().toString()
+    assert "unboundedfollowing" not in plan
+    assert "doc_id" in plan and "event_id" not in plan  # of no use once each event is there once
 
 
 def test_lag_with_missing_and_repeated_values(spark):

stream_arrival_lag: store events without their ids

Symptom: More data was shuffled and stored than the result needs.
Evidence: After copies are dropped, event ids are no longer used, but they still went through the shuffle by document id and into the stored table.
Fix: The ids are left out as soon as each event is there once; results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 477 -> 154 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 113 -> 3 s, peak JVM execution memory of a task 69 -> 72 MB; at 6 GB of input CPU 8418 -> 205 s, shuffle 0.15 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 1340 -> 4 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 1 GB of input CPU 472 -> 148 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 100 -> 3 s, peak JVM execution memory of a task 69 -> 72 MB.

@@ -160,7 +160,7 @@ def arrival_lag(arrivals: DataFrame) -> DataFrame:
     events = arrivals.select("event_id", "source", "doc_id", "arrived_at", "produced_at").dropDuplicates(["event_id"])
     per_source = arrivals.groupBy("source").agg(F.count(F.lit(1)).alias("_rows"))
     # Borders are sampled anew each time the plan runs; a checkpoint fixes them.
-    keyed = (events.repartitionByRange("source", "doc_id").withColumn("_b", F.spark_partition_id())
+    keyed = (events.drop("event_id").repartitionByRange("source", "doc_id").withColumn("_b", F.spark_partition_id())
              .checkpoint(eager=True))
     bmin = keyed.groupBy("source", "_b").agg(F.min("arrived_at").alias("_bmin"))
     later_buckets = Window.partitionBy("source").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
