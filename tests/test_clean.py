@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions import text as T
 from tokenloom.operators import clean as C
+from tokenloom.sources import corpora as S
 
 
 def rows(df, col="text"):
@@ -55,6 +56,26 @@ def test_min_length_counts_code_points(spark):
     assert sorted(r["case_id"] for r in C.filter_min_length(df, 20).collect()) == [0, 3]
 
 
+def test_scan_cleans_only_what_it_keeps(spark, tmp_path):
+    # Odd texts made up for the test; malformed bytes count as one character each.
+    texts = [None, "", " \x00\n", "\u3000\x85", " abcd\x00 ", " ab\x00cde\n", "²³½④三", "\u3000²³④ ", b"\xff\x85\xe2\x82 x", "abcde"]
+    rows = [(i, "c", None if t is None else bytearray(t if isinstance(t, bytes) else t.encode())) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "file_id long, language string, b binary")
+    df.select("file_id", "language", F.col("b").cast("string").alias("content")).write.parquet(str(tmp_path / "in"))
+    files = spark.read.parquet(str(tmp_path / "in"))
+    scan = lambda n: S.scan_stratified_source(files, "code", ["c"], n)
+    assert {r.seq: r.text for r in scan(5).collect()} == {5: " abcde\n", 6: "23½43", 8: "\ufffd\ufffd\ufffd x", 9: "abcde"}
+    for n in (None, 0, 1):
+        assert sorted(r.seq for r in scan(n).collect()) == [4, 5, 6, 7, 8, 9]
+    plan = scan(5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("translate(") == 1  # numerals are folded in the result, not to choose files
+
+
+def test_folding_keeps_length_and_white_space():
+    src, dst = T.numeral_fold_table()
+    assert not set(src + dst) & set(T.STRIP_WS) and len(src) == len(dst)
+
+
 def test_fold_table_follows_numeric_value():
     src, dst = T.numeral_fold_table()
     table = dict(zip(src, dst))

@@ -56,7 +56,7 @@ def stripped(col: Column) -> Column:
 
 def is_blank(col: Column) -> Column:
     """True when nothing but white space is left (null stays null)."""
-    return F.length(stripped(col)) == 0
+    return F.ltrim(col, F.lit(STRIP_WS)) == ""
 
 
 def repair_utf8(col: Column) -> Column:

@@ -25,10 +25,13 @@ def with_defaults(df: DataFrame, **defaults) -> DataFrame:
 
 
 def _layout(df: DataFrame, domain: str, stratum, stratum_rank, seq: str, text: str,
-            score) -> DataFrame:
+            score, min_chars: int | None = None) -> DataFrame:
     df = with_defaults(df, **{text: ""})
     raw = F.col(text)
     clean = T.clean_text(raw)
+    if min_chars is not None:
+        # Measured before numerals are folded: that changes neither length nor white space.
+        df = df.filter(F.length(T.stripped(T.strip_nul(T.repair_utf8(raw)))) >= int(min_chars))
     return (
         df.filter(T.keep_clean(raw))
         .select(
@@ -75,10 +78,7 @@ def scan_stratified_source(df: DataFrame, domain: str, strata: Sequence[str],
     strata = list(strata)
     kept = df.filter(F.col(stratum_col).isin(strata))
     rank = F.array_position(F.array(*[F.lit(s) for s in strata]), F.col(stratum_col)) - 1
-    out = _layout(kept, domain, F.col(stratum_col), rank, order_col, text_col, F.lit(None))
-    if min_chars is not None:
-        out = out.filter(F.length(T.stripped(F.col("text"))) >= int(min_chars))
-    return out
+    return _layout(kept, domain, F.col(stratum_col), rank, order_col, text_col, F.lit(None), min_chars)
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame | None:
